@@ -1,0 +1,61 @@
+-- Salary per hour per branch and month, stated independently in DuckDB SQL
+-- over the staged tables `employees` and `timesheets`.
+WITH raw AS (
+    SELECT employee_id,
+           CAST(year(date) AS INTEGER) AS year,
+           CAST(month(date) AS INTEGER) AS month,
+           replace(checkin, '"', '') AS cin,
+           replace(checkout, '"', '') AS cout
+    FROM timesheets
+    WHERE employee_id IS NOT NULL AND date IS NOT NULL
+), parts AS (
+    SELECT employee_id, year, month,
+           CASE WHEN regexp_full_match(cin, '[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?')
+                THEN list_transform(string_split(cin, ':'), lambda x: CAST(x AS INTEGER)) END AS ci,
+           CASE WHEN regexp_full_match(cout, '[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?')
+                THEN list_transform(string_split(cout, ':'), lambda x: CAST(x AS INTEGER)) END AS co
+    FROM raw
+), secs AS (
+    SELECT employee_id, year, month,
+           CASE WHEN ci[1] <= 23 AND ci[2] <= 59 AND coalesce(ci[3], 0) <= 59
+                THEN ci[1] * 3600 + ci[2] * 60 + coalesce(ci[3], 0) END AS in_s,
+           CASE WHEN co[1] <= 23 AND co[2] <= 59 AND coalesce(co[3], 0) <= 59
+                THEN co[1] * 3600 + co[2] * 60 + coalesce(co[3], 0) END AS out_s
+    FROM parts
+), hours AS (
+    SELECT employee_id, year, month,
+           SUM(CAST(out_s - in_s AS BIGINT)) AS seconds,
+           bool_or(in_s IS NULL OR out_s IS NULL OR in_s > out_s) AS tainted
+    FROM secs
+    GROUP BY employee_id, year, month
+), roster AS (
+    SELECT employe_id AS employee_id,
+           any_value(branch_id) AS branch_id,
+           any_value(salary) AS salary,
+           any_value(CASE WHEN regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN CAST(date_trunc('month', TRY_CAST(join_date AS DATE)) AS DATE) END) AS join_month,
+           any_value(CASE WHEN regexp_full_match(resign_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN CAST(date_trunc('month', TRY_CAST(resign_date AS DATE)) AS DATE) END) AS resign_month
+    FROM employees
+    WHERE employe_id IS NOT NULL
+    GROUP BY employe_id
+    HAVING count(*) = 1
+), kept AS (
+    SELECT h.year, h.month, r.branch_id, r.salary, h.seconds
+    FROM hours h
+    JOIN roster r ON h.employee_id = r.employee_id
+    WHERE NOT h.tainted
+      AND make_date(h.year, h.month, 1) IS DISTINCT FROM r.join_month
+      AND make_date(h.year, h.month, 1) IS DISTINCT FROM r.resign_month
+), totals AS (
+    SELECT year, month, branch_id, SUM(salary) AS s, SUM(seconds) AS t
+    FROM kept
+    GROUP BY year, month, branch_id
+)
+SELECT CAST(year AS INTEGER) AS year,
+       CAST(month AS INTEGER) AS month,
+       CAST(branch_id AS BIGINT) AS branch_id,
+       CAST(CASE WHEN s IS NOT NULL AND t > 0 THEN
+            CAST(sign(s) * ((abs(CAST(s * 100 AS HUGEINT)) * 720000 + t) // (2 * t)) AS DECIMAL(18, 0))
+            * CAST(0.0001 AS DECIMAL(5, 4)) END AS DECIMAL(18, 4)) AS salary_per_hour
+FROM totals
