@@ -88,6 +88,7 @@ def overwrite(spark: SparkSession, batch: DataFrame, location: str) -> None:
     """Replace every row of the table with the batch (static overwrite of all partitions)."""
     (
         _shape(batch)
+        .repartition(*PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITIONS)
@@ -97,7 +98,7 @@ def overwrite(spark: SparkSession, batch: DataFrame, location: str) -> None:
 
 def append(spark: SparkSession, batch: DataFrame, location: str) -> None:
     """Add the batch's rows by column name; nothing is merged or removed."""
-    _shape(batch).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
+    _shape(batch).repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
 
 
 def check_unique_keys(batch: DataFrame) -> None:
@@ -152,10 +153,10 @@ def _record(spark: SparkSession, location: str, run_id: str, pending: str, state
     )
 
 
-def _publish(spark: SparkSession, pending: str, location: str) -> None:
-    staged = spark.read.schema(SALARY_PER_HOUR).parquet(pending)
+def _publish(spark: SparkSession, pending: str, location: str, schema: T.StructType = SALARY_PER_HOUR) -> None:
+    staged = spark.read.schema(schema).parquet(pending)
     (
-        conform(staged, SALARY_PER_HOUR)
+        conform(staged, schema)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -163,7 +164,7 @@ def _publish(spark: SparkSession, pending: str, location: str) -> None:
     )
 
 
-def recover(spark: SparkSession, location: str) -> int:
+def recover(spark: SparkSession, location: str, schema: T.StructType = SALARY_PER_HOUR) -> int:
     """Publish again every staged run the journal does not show as published; return how many."""
     try:
         journal = spark.read.schema(JOURNAL).parquet(_journal_path(location))
@@ -175,22 +176,28 @@ def recover(spark: SparkSession, location: str) -> int:
     published = {r.run_id for r in rows if r.state == "published"}
     unfinished = sorted((r.at, r.run_id, r.pending) for r in rows if r.state == "staged" and r.run_id not in published)
     for _, run_id, pending in unfinished:
-        _publish(spark, pending, location)
+        _publish(spark, pending, location, schema)
         _record(spark, location, run_id, pending, "published")
     return len(unfinished)
 
 
-def stage(spark: SparkSession, batch: DataFrame, location: str, insert: bool = True) -> tuple[str, str]:
-    """Write the merged months to a new pending folder and journal them as staged."""
+def stage_rows(spark: SparkSession, rows: DataFrame, location: str) -> tuple[str, str]:
+    """Write whole replacement partitions to a new pending folder and journal them as staged."""
     run_id = uuid.uuid4().hex
     pending = _pending_path(location, run_id)
-    merged_months(spark, batch, location, insert).write.partitionBy(*PARTITIONS).parquet(pending)
+    rows.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
     _record(spark, location, run_id, pending, "staged")
     return run_id, pending
 
 
-def publish(spark: SparkSession, location: str, run_id: str, pending: str) -> None:
-    _publish(spark, pending, location)
+def stage(spark: SparkSession, batch: DataFrame, location: str, insert: bool = True) -> tuple[str, str]:
+    """Stage the months the batch touches, merged with the batch."""
+    return stage_rows(spark, merged_months(spark, batch, location, insert), location)
+
+
+def publish(spark: SparkSession, location: str, run_id: str, pending: str, schema: T.StructType = SALARY_PER_HOUR) -> None:
+    """Replace the staged partitions in the table, then journal the run as published."""
+    _publish(spark, pending, location, schema)
     _record(spark, location, run_id, pending, "published")
 
 
