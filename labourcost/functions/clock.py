@@ -10,8 +10,10 @@ A clock time arrives as free text.  The rule applied everywhere:
 * anything else (white space, fractions, ``24:00:00``, words) is *malformed*
   and is treated as missing by the lenient computation.
 
-All of it is built from JVM-side string functions, so it stays inside
-whole-stage code generation.
+Parsing is split in two steps so that a DataFrame can hold the intermediate
+parts in a column: :func:`clock_parts` runs the one regular-expression test
+and splits the text, :func:`seconds_from_parts` does integer arithmetic on the
+parts.  Both are JVM-side expressions inside whole-stage code generation.
 """
 
 from pyspark.sql import Column
@@ -19,12 +21,12 @@ from pyspark.sql import functions as F
 
 # \A and \z anchor at the very start and end; Java's "$" would also match
 # before a trailing line break.
-CLOCK_PATTERN = r"\A([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?\z"
+CLOCK_PATTERN = r"\A[0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?\z"
 
 
 def clock_text(raw: Column) -> Column:
     """The clock text with every double quote removed (NULL stays NULL)."""
-    return F.regexp_replace(raw, '"', "")
+    return F.replace(raw, F.lit('"'), F.lit(""))
 
 
 def clock_is_blank(raw: Column) -> Column:
@@ -32,14 +34,23 @@ def clock_is_blank(raw: Column) -> Column:
     return F.coalesce(clock_text(raw) == F.lit(""), F.lit(True))
 
 
+def clock_parts(raw: Column) -> Column:
+    """The hour, minute and optional second as an array of strings, or NULL when the shape is wrong."""
+    text = clock_text(raw)
+    return F.when(text.rlike(CLOCK_PATTERN), F.split(text, ":"))
+
+
+def seconds_from_parts(parts: Column) -> Column:
+    """Seconds after midnight from :func:`clock_parts`, NULL when missing or out of range."""
+    hour = F.try_element_at(parts, F.lit(1)).cast("int")
+    minute = F.try_element_at(parts, F.lit(2)).cast("int")
+    second = F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0))
+    return F.when((hour <= 23) & (minute <= 59) & (second <= 59), hour * 3600 + minute * 60 + second)
+
+
 def clock_seconds(raw: Column) -> Column:
     """Seconds after midnight, or NULL when the time is missing or malformed."""
-    text = clock_text(raw)
-    hour = F.regexp_extract(text, CLOCK_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(text, CLOCK_PATTERN, 2).try_cast("int")
-    second = F.coalesce(F.regexp_extract(text, CLOCK_PATTERN, 3).try_cast("int"), F.lit(0))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(text.rlike(CLOCK_PATTERN) & in_range, hour * 3600 + minute * 60 + second)
+    return seconds_from_parts(clock_parts(raw))
 
 
 def clock_is_malformed(raw: Column) -> Column:

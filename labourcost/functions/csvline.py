@@ -12,9 +12,11 @@ whole line, the other lists its fields.  Possessive quantifiers keep matching
 linear and free of deep recursion even on very long junk lines.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourcost.functions.staging import one_row
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 LINE_PATTERN = r"\A" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # A field starts at the beginning of the line or right after a comma.
@@ -41,24 +43,31 @@ def split_fields(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(1)), _unquote)
 
 
-def decode_line(line: Column) -> Column:
-    """A struct (text, empty, quoting_ok, fields) describing one export line.
+def decode_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Add ``_empty``, ``_quoting_ok`` and ``_fields`` describing each export line.
 
-    ``fields`` holds the values after the second parse when the first parse
-    gave a single field.
+    ``_fields`` holds the values after the second parse when the first parse
+    gave a single field, and is NULL when the quoting is malformed.  Each
+    regular expression runs once per line: the steps are separated by one-row
+    generators.
     """
-    text = strip_carriage_return(line)
-    outer = split_fields(text)
-    inner_text = outer[0]
-    nested = F.size(outer) == 1
-    fields = F.when(nested, split_fields(inner_text)).otherwise(outer)
-    quoting_ok = well_quoted(text) & (~nested | well_quoted(inner_text))
-    return F.struct(
-        text.alias("text"),
-        (text == "").alias("empty"),
-        quoting_ok.alias("quoting_ok"),
-        F.when(quoting_ok, fields).alias("fields"),
+    text = lines.select("*", one_row({"_text": strip_carriage_return(F.col(column))}))
+    outer = text.select(
+        "*", one_row({"_outer": split_fields(F.col("_text")), "_outer_ok": well_quoted(F.col("_text"))})
+    )
+    nested = F.size(F.col("_outer")) == 1
+    inner = F.col("_outer")[0]
+    decoded = outer.select(
+        *lines.columns,
+        (F.col("_text") == "").alias("_empty"),
+        one_row(
+            {
+                "_fields": F.when(nested, split_fields(inner)).otherwise(F.col("_outer")),
+                "_quoting_ok": F.col("_outer_ok") & (~nested | well_quoted(inner)),
+            }
+        ),
     )
+    return decoded.withColumn("_fields", F.when(F.col("_quoting_ok"), F.col("_fields")))
 
 
 INTEGER_PATTERN = r"\A-?[0-9]+\z"

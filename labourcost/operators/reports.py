@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labourcost.functions.calendar import month_start
-from labourcost.functions.clock import clock_is_blank, clock_is_malformed
+from labourcost.functions.clock import clock_is_blank
 from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate, full_employee_months
 from labourcost.operators.roster import clean_roster
 from labourcost.operators.typed import usable_timesheets, with_clock_columns
@@ -279,7 +279,10 @@ def data_quality_summary(timesheets: DataFrame, employees: DataFrame) -> DataFra
     per_employee = typed.groupBy("year", "month", "employee_id").agg(
         F.sum(n).alias("rows"),
         weighted(clock_is_blank(F.col("checkin")) | clock_is_blank(F.col("checkout"))).alias("missing_time"),
-        weighted(clock_is_malformed(F.col("checkin")) | clock_is_malformed(F.col("checkout"))).alias("malformed_time"),
+        weighted(
+            (~clock_is_blank(F.col("checkin")) & F.col("checkin_s").isNull())
+            | (~clock_is_blank(F.col("checkout")) & F.col("checkout_s").isNull())
+        ).alias("malformed_time"),
         weighted(both_valid & (F.col("checkin_s") > F.col("checkout_s"))).alias("reversed"),
         weighted(both_valid & (F.col("checkin_s") == F.col("checkout_s"))).alias("zero_length"),
         F.sum(n - 1).alias("duplicates"),

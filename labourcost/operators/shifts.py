@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from labourcost.functions.clock import clock_is_blank, clock_is_malformed
-from labourcost.operators.typed import usable_timesheets, with_clock_columns
+from labourcost.functions.clock import clock_is_blank
+from labourcost.operators.typed import parse_clock_columns, usable_timesheets, with_clock_columns
 from labourcost.schemas import EMPLOYEE_MONTH
 
 TIMESHEET_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout", "loaded_at"]
@@ -58,8 +58,13 @@ def monthly_hours(timesheets: DataFrame) -> DataFrame:
 
 
 def tainted_months(typed: DataFrame) -> DataFrame:
-    """Keys of the employee-months that contain an invalid shift."""
-    return typed.filter("invalid").select(*EMPLOYEE_MONTH).distinct()
+    """Keys of the employee-months that contain an invalid shift (one partially aggregated pass)."""
+    return (
+        typed.groupBy(*EMPLOYEE_MONTH)
+        .agg(F.max("invalid").alias("tainted"))
+        .filter("tainted")
+        .select(*EMPLOYEE_MONTH)
+    )
 
 
 def untainted_shifts(timesheets: DataFrame) -> DataFrame:
@@ -120,14 +125,14 @@ def attendance_days(timesheets: DataFrame) -> DataFrame:
 def timesheet_quarantine(timesheets: DataFrame) -> DataFrame:
     """Clock records that cannot count toward hours, with the first reason that applies."""
     typed = with_clock_columns(timesheets)
-    checkin, checkout = F.col("checkin"), F.col("checkout")
+    blank_in, blank_out = clock_is_blank(F.col("checkin")), clock_is_blank(F.col("checkout"))
     reason = (
         F.when(F.col("employee_id").isNull(), F.lit("no_employee"))
         .when(F.col("date").isNull(), F.lit("no_date"))
-        .when(clock_is_malformed(checkin), F.lit("malformed_checkin"))
-        .when(clock_is_malformed(checkout), F.lit("malformed_checkout"))
-        .when(clock_is_blank(checkin), F.lit("missing_checkin"))
-        .when(clock_is_blank(checkout), F.lit("missing_checkout"))
+        .when(~blank_in & F.col("checkin_s").isNull(), F.lit("malformed_checkin"))
+        .when(~blank_out & F.col("checkout_s").isNull(), F.lit("malformed_checkout"))
+        .when(blank_in, F.lit("missing_checkin"))
+        .when(blank_out, F.lit("missing_checkout"))
         .when(F.col("checkin_s") > F.col("checkout_s"), F.lit("reversed"))
     )
     return typed.select(*TIMESHEET_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
@@ -139,7 +144,8 @@ def malformed_clock_times(timesheets: DataFrame) -> DataFrame:
         *[F.struct(F.lit(c).alias("side"), F.col(c).alias("value")) for c in ("checkin", "checkout")]
     )
     unpivoted = timesheets.select("timesheet_id", "employee_id", "date", F.inline(sides))
-    return unpivoted.filter(clock_is_malformed(F.col("value")))
+    parsed = parse_clock_columns(unpivoted, {"value": "_value_s"})
+    return parsed.filter(~clock_is_blank(F.col("value")) & F.col("_value_s").isNull()).drop("_value_s")
 
 
 def duplicate_timesheet_rows(timesheets: DataFrame) -> DataFrame:
@@ -213,30 +219,43 @@ def overlapping_shifts(timesheets: DataFrame) -> DataFrame:
 
     counts, for every shift, the shifts that start inside it (ties once), and
     the union of the intervals is the total time during which the running
-    count of open shifts is positive.  Zero-length shifts never overlap and
-    are left out of the event histogram but still count as shifts.
+    count of open shifts is positive.  Zero-length shifts never overlap: they
+    enter as neutral events that only add to the shift count.  The clock
+    records are scanned once.
     """
     typed = usable_timesheets(timesheets).filter(~F.col("invalid"))
     day = ["employee_id", "date"]
-    per_day = typed.groupBy(*day).agg(
-        F.count(F.lit(1)).alias("shifts"),
-        F.sum("seconds").alias("total_seconds"),
-    )
-    spans = typed.filter(F.col("seconds") > 0)
-    events = spans.select(
+    span = F.col("seconds") > 0
+
+    def event(at, starts, ends, shifts, length):
+        return F.struct(
+            at.alias("at"),
+            F.lit(starts).alias("starts"),
+            F.lit(ends).alias("ends"),
+            F.lit(shifts).alias("shifts"),
+            length.cast("bigint").alias("length"),
+        )
+
+    events = typed.select(
         *day,
         F.inline(
-            F.array(
-                F.struct(F.col("checkin_s").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-                F.struct(F.col("checkout_s").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
-            )
+            F.when(
+                span,
+                F.array(
+                    event(F.col("checkin_s"), 1, 0, 1, F.col("seconds")),
+                    event(F.col("checkout_s"), 0, 1, 0, F.lit(0)),
+                ),
+            ).otherwise(F.array(event(F.col("checkin_s"), 0, 0, 1, F.lit(0))))
         ),
     )
     points = events.groupBy(*day, "at").agg(
-        F.sum("starts").cast("bigint").alias("s"), F.sum("ends").cast("bigint").alias("e")
+        F.sum("starts").cast("bigint").alias("s"),
+        F.sum("ends").cast("bigint").alias("e"),
+        F.sum("shifts").cast("bigint").alias("n"),
+        F.sum("length").cast("bigint").alias("length"),
     )
     timeline = Window.partitionBy(*day).orderBy("at")
-    running = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     points = points.withColumns(
         {
             "c": F.sum("s").over(running),
@@ -244,16 +263,11 @@ def overlapping_shifts(timesheets: DataFrame) -> DataFrame:
             "next_at": F.lead("at").over(timeline),
         }
     )
-    per_day_overlap = points.groupBy(*day).agg(
-        F.sum(
-            F.col("e") * (F.col("c") - F.col("s")) - F.col("s") * F.col("c") + F.expr("s * (s - 1) div 2")
-        )
-        .cast("bigint")
-        .alias("overlaps"),
+    pair_terms = F.col("e") * (F.col("c") - F.col("s")) - F.col("s") * F.col("c") + F.expr("s * (s - 1) div 2")
+    per_day = points.groupBy(*day).agg(
+        F.sum("n").cast("bigint").alias("shifts"),
+        F.sum(pair_terms).cast("bigint").alias("overlaps"),
+        F.sum("length").cast("bigint").alias("total_seconds"),
         F.sum(F.when(F.col("open") > 0, F.col("next_at") - F.col("at")).otherwise(0)).cast("bigint").alias("covered_seconds"),
     )
-    return (
-        per_day.join(per_day_overlap, day, "inner")
-        .filter(F.col("overlaps") > 0)
-        .select(*day, "shifts", "overlaps", F.col("total_seconds").cast("bigint"), "covered_seconds")
-    )
+    return per_day.filter(F.col("overlaps") > 0).select(*day, "shifts", "overlaps", "total_seconds", "covered_seconds")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourcost.functions.calendar import strict_date
-from labourcost.functions.clock import clock_seconds
+from labourcost.functions.clock import clock_parts, seconds_from_parts
+from labourcost.functions.staging import one_row
 
 
 def with_clock_columns(timesheets: DataFrame) -> DataFrame:
@@ -13,18 +14,16 @@ def with_clock_columns(timesheets: DataFrame) -> DataFrame:
     ``seconds`` is negative for a shift whose check-in is later than its
     check-out; such a shift is never wrapped past midnight.  ``invalid`` marks a
     missing or malformed time or a reversed shift; equal times are valid.
+
+    The clock texts are parsed by :func:`parse_clock_columns` exactly once per
+    row, while filters on the plain columns still reach the Parquet scan.
     """
-    checkin_s = clock_seconds(F.col("checkin"))
-    checkout_s = clock_seconds(F.col("checkout"))
-    return timesheets.withColumns(
+
+    parsed = parse_clock_columns(timesheets, {"checkin": "checkin_s", "checkout": "checkout_s"})
+    return parsed.withColumns(
         {
             "year": F.year("date"),
             "month": F.month("date"),
-            "checkin_s": checkin_s,
-            "checkout_s": checkout_s,
-        }
-    ).withColumns(
-        {
             "seconds": (F.col("checkout_s") - F.col("checkin_s")).cast("bigint"),
             "invalid": F.col("checkin_s").isNull()
             | F.col("checkout_s").isNull()
@@ -33,6 +32,20 @@ def with_clock_columns(timesheets: DataFrame) -> DataFrame:
     )
 
 
+def parse_clock_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add, for each ``text column -> seconds column`` pair, the clock time in seconds (NULL when unusable).
+
+    Parts and seconds come out of one-row generators
+    (:func:`labourcost.functions.staging.one_row`), so later filters on
+    validity do not repeat the regular expression.
+    """
+    parts = df.select("*", one_row({f"_{src}_parts": clock_parts(F.col(src)) for src in columns}))
+    return parts.select(
+        *df.columns,
+        one_row({dst: seconds_from_parts(F.col(f"_{src}_parts")) for src, dst in columns.items()}),
+    )
+
+
 def usable_timesheets(timesheets: DataFrame) -> DataFrame:
     """Clock records that name an employee and a work date, with clock columns added."""
     return with_clock_columns(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourcost.functions.calendar import strict_date
-from labourcost.functions.csvline import blank_or, decode_line, is_integer, is_money
+from labourcost.functions.csvline import blank_or, decode_lines, is_integer, is_money
 from labourcost.schemas import EMPLOYEE_HEADER, TIMESHEET_HEADER
 
 
@@ -41,20 +41,21 @@ def _employee_record(fields: F.Column) -> F.Column:
 
 def classify_lines(lines: DataFrame, header: list[str], record_rule) -> DataFrame:
     """Add ``kind`` (record, header, empty, malformed), ``reason`` and ``fields`` to export lines."""
-    decoded = lines.withColumn("_d", decode_line(F.col("line")))
-    fields = F.col("_d.fields")
+    decoded = decode_lines(lines)
+    fields = F.col("_fields")
     header_array = F.array(*[F.lit(h) for h in header])
     five = F.size(fields) == 5
+    is_header = F.col("_quoting_ok") & five & (fields == header_array)
     reason = (
-        F.when(F.col("_d.empty"), F.lit(None))
-        .when(~F.col("_d.quoting_ok"), F.lit("quoting"))
-        .when(five & (fields == header_array), F.lit(None))
+        F.when(F.col("_empty"), F.lit(None))
+        .when(~F.col("_quoting_ok"), F.lit("quoting"))
+        .when(is_header, F.lit(None))
         .when(~five, F.lit("field_count"))
         .when(~record_rule(fields), F.lit("bad_value"))
     )
     kind = (
-        F.when(F.col("_d.empty"), F.lit("empty"))
-        .when(F.col("_d.quoting_ok") & five & (fields == header_array), F.lit("header"))
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(is_header, F.lit("header"))
         .when(reason.isNotNull(), F.lit("malformed"))
         .otherwise(F.lit("record"))
     )
@@ -65,7 +66,7 @@ def classify_lines(lines: DataFrame, header: list[str], record_rule) -> DataFram
         kind.alias("kind"),
         reason.alias("reason"),
         fields.alias("fields"),
-        (F.col("_d.quoting_ok") & five & (fields == header_array)).alias("is_header"),
+        F.coalesce(is_header, F.lit(False)).alias("is_header"),
     )
 
 
