@@ -201,25 +201,33 @@ def publish(spark: SparkSession, location: str, run_id: str, pending: str, schem
     _record(spark, location, run_id, pending, "published")
 
 
-def upsert(spark: SparkSession, batch: DataFrame, location: str) -> None:
-    """Update keys the table has, insert the others, delete nothing.
-
-    A batch with a repeated key is refused before anything is written.
-    """
+def _merge(spark: SparkSession, batch: DataFrame, location: str, insert: bool) -> None:
     ensure_table(spark, location)
     recover(spark, location)
+    run_id = uuid.uuid4().hex
+    # The batch is computed once and kept with the run: the key check and the
+    # merge both read this copy instead of recomputing the batch's plan.
+    batch_copy = f"{_pending_path(location, run_id)}_batch"
+    _shape(batch).write.parquet(batch_copy)
+    batch = spark.read.schema(SALARY_PER_HOUR).parquet(batch_copy)
     check_unique_keys(batch)
-    run_id, pending = stage(spark, batch, location, insert=True)
+    pending = _pending_path(location, run_id)
+    merged_months(spark, batch, location, insert).repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
+    _record(spark, location, run_id, pending, "staged")
     publish(spark, location, run_id, pending)
 
 
+def upsert(spark: SparkSession, batch: DataFrame, location: str) -> None:
+    """Update keys the table has, insert the others, delete nothing.
+
+    A batch with a repeated key is refused before anything is written to the table.
+    """
+    _merge(spark, batch, location, insert=True)
+
+
 def update(spark: SparkSession, batch: DataFrame, location: str) -> None:
     """Set the batch rate on every table row whose key is in the batch; insert nothing."""
-    ensure_table(spark, location)
-    recover(spark, location)
-    check_unique_keys(batch)
-    run_id, pending = stage(spark, batch, location, insert=False)
-    publish(spark, location, run_id, pending)
+    _merge(spark, batch, location, insert=False)
 
 
 # ------------------------------------------------------------ comparisons
