@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.rates import exact_hourly_rate, float_hourly_rate
+from labourcost.operators.joins import join_dimension
 from labourcost.operators.roster import clean_roster
 from labourcost.operators.shifts import monthly_hours
 from labourcost.schemas import EMPLOYEE_MONTH, RATE_KEYS
@@ -22,14 +23,11 @@ def employee_months(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Valid employee-months joined to their unambiguous roster entry.
 
     Both sides are aggregates: one row per employee-month and one per
-    employee.  Adaptive execution broadcasts the roster when its measured size
-    is under the broadcast threshold and falls back to a sort-merge join
-    otherwise.
+    employee.  The roster is broadcast when its counted size allows
+    (:func:`labourcost.operators.joins.join_dimension`).
     """
-    return (
-        monthly_hours(timesheets)
-        .join(clean_roster(employees), "employee_id", "inner")
-        .select(*EMPLOYEE_MONTH_COLUMNS)
+    return join_dimension(monthly_hours(timesheets), clean_roster(employees), "employee_id").select(
+        *EMPLOYEE_MONTH_COLUMNS
     )
 
 

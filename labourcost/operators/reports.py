@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from labourcost.functions.calendar import month_start
 from labourcost.functions.clock import clock_is_blank
 from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate, full_employee_months
+from labourcost.operators.joins import join_dimension
 from labourcost.operators.roster import clean_roster
 from labourcost.operators.typed import usable_timesheets, with_clock_columns
 from labourcost.schemas import EMPLOYEE_MONTH, RATE_KEYS
@@ -104,7 +105,7 @@ def approx_employee_rate_quantiles(timesheets: DataFrame, employees: DataFrame,
 
 def _roster_shifts(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Typed clock records of clean-roster employees, with the roster columns attached."""
-    return usable_timesheets(timesheets).join(clean_roster(employees), "employee_id", "inner")
+    return join_dimension(usable_timesheets(timesheets), clean_roster(employees), "employee_id")
 
 
 def shift_length_histogram(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def shift_length_histogram(timesheets: DataFrame, employees: DataFrame) -> DataF
     typed = usable_timesheets(timesheets).filter(~F.col("invalid"))
     bucket = F.least(F.floor(F.col("seconds") / 3600), F.lit(12)).cast("int")
     per_employee = typed.groupBy("employee_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    joined = per_employee.join(clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
+    joined = join_dimension(per_employee, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
     return joined.groupBy("branch_id", "bucket").agg(F.sum("n").cast("bigint").alias("shifts"))
 
 
@@ -145,7 +146,7 @@ def missing_clock_rate_by_branch(timesheets: DataFrame, employees: DataFrame) ->
         F.count(F.when(F.col("checkin_s") > F.col("checkout_s"), 1)).alias("reversed"),
         F.count(F.when(F.col("invalid"), 1)).alias("bad"),
     )
-    joined = per_employee.join(clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
+    joined = join_dimension(per_employee, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
     counts = ["rows", "missing_checkin", "missing_checkout", "reversed", "bad"]
     per_branch = joined.groupBy("branch_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
     return per_branch.select(
@@ -166,7 +167,7 @@ def _present_employee_months(timesheets: DataFrame, employees: DataFrame) -> Dat
     """
     typed = usable_timesheets(timesheets)
     months = typed.groupBy(*EMPLOYEE_MONTH).agg(F.max("invalid").alias("tainted"))
-    joined = months.join(clean_roster(employees), "employee_id")
+    joined = join_dimension(months, clean_roster(employees), "employee_id")
     return joined.withColumn(
         "boundary",
         boundary_month(month_start(F.col("year"), F.col("month")), F.col("join_month"), F.col("resign_month")),
@@ -213,7 +214,7 @@ def branch_active_employees(timesheets: DataFrame, employees: DataFrame) -> Data
     per_month = timesheets.filter(F.col("employee_id").isNotNull() & F.col("date").isNotNull()).groupBy(
         "employee_id", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.count(F.lit(1)).alias("rows"))
-    joined = per_month.join(clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
+    joined = join_dimension(per_month, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
     return joined.groupBy(*RATE_KEYS).agg(
         F.count(F.lit(1)).alias("employees"), F.sum("rows").cast("bigint").alias("rows")
     )
@@ -230,7 +231,7 @@ def approx_branch_active_employees(timesheets: DataFrame, employees: DataFrame,
     rows = timesheets.filter(F.col("employee_id").isNotNull() & F.col("date").isNotNull()).select(
         "employee_id", F.year("date").alias("year"), F.month("date").alias("month")
     )
-    joined = rows.join(clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
+    joined = join_dimension(rows, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
     return joined.groupBy(*RATE_KEYS).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_config_k)).alias("employees"),
         F.count(F.lit(1)).alias("rows"),
@@ -293,7 +294,7 @@ def data_quality_summary(timesheets: DataFrame, employees: DataFrame) -> DataFra
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    flagged = per_employee.join(roster_ids, "employee_id", "left")
+    flagged = join_dimension(per_employee, roster_ids, "employee_id", "left")
     measures = ["rows", "missing_time", "malformed_time", "reversed", "zero_length", "duplicates"]
     summary = flagged.groupBy("year", "month").agg(
         F.sum("rows").alias("rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labourcost.functions.clock import clock_is_blank
+from labourcost.operators.joins import join_dimension
 from labourcost.operators.typed import parse_clock_columns, usable_timesheets, with_clock_columns
 from labourcost.schemas import EMPLOYEE_MONTH
 
@@ -204,7 +205,7 @@ def unknown_employee_shifts(timesheets: DataFrame, employees: DataFrame) -> Data
     roster_ids = employees.select(F.col("employe_id").alias("employee_id")).filter(
         F.col("employee_id").isNotNull()
     ).distinct()
-    return per_employee.join(roster_ids, "employee_id", "left_anti")
+    return join_dimension(per_employee, roster_ids, "employee_id", "left_anti")
 
 
 def overlapping_shifts(timesheets: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
 """Spark session settings and the shared work folder.
 
-Adaptive query execution re-plans each stage from measured sizes: it turns a
-sort-merge join into a broadcast join only when the side's actual shuffle
-output is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, splits
-skewed join partitions, and coalesces small shuffle partitions.
+Broadcasting is decided only from measured sizes.  Planning-time estimates
+(file sizes of compressed Parquet) can understate a table many times over, so
+estimate-based broadcasting is switched off; adaptive query execution turns a
+sort-merge join into a broadcast join only when the smaller side's actual
+shuffle output is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+It also splits skewed join partitions and coalesces small shuffle partitions
+towards the advisory size, so ``spark.sql.shuffle.partitions`` can be set
+high for the largest stage without producing tiny tasks elsewhere.
+
+Streaming state lives in RocksDB, so the per-employee-month state of a long
+history spills to local disk and checkpoints incrementally instead of being
+held on the JVM heap.
 """
 
 import tempfile
@@ -15,7 +23,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.hive.manageFilesourcePartitions": "false",

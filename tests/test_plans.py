@@ -26,3 +26,15 @@ def test_overlaps_never_pairs_rows(spark, small_dir):
     plan = _plan(shifts.overlapping_shifts(tables.timesheets(spark, small_dir)))
     for pairing in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert pairing not in plan
+
+
+def test_dimension_broadcast_only_under_its_bound(spark, small_dir):
+    from labourcost.operators import joins, roster
+
+    ts = shifts.monthly_hours(tables.timesheets(spark, small_dir))
+    dim = roster.clean_roster(tables.employees(spark, small_dir))
+    small = joins.join_dimension(ts, dim, "employee_id")
+    large = joins.join_dimension(ts, dim, "employee_id", max_rows=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in large._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
