@@ -8,6 +8,7 @@ than averaging finer rates.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.rates import exact_hourly_rate, float_hourly_rate
@@ -118,6 +119,24 @@ def branch_yearly_rate(timesheets: DataFrame, employees: DataFrame) -> DataFrame
     )
 
 
+def branch_rate_rolling_quarter(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Salary per hour of each branch over the trailing three calendar months.
+
+    One row per branch-month of :func:`branch_totals`: the rate divides the
+    salary and seconds totalled over that month and the two before it (months
+    without rows add nothing), so it is a ratio of sums, never an average of
+    monthly rates.  The window runs per branch over one row per month.
+    """
+    monthly = totals(full_employee_months(timesheets, employees), RATE_KEYS)
+    index = F.col("year") * 12 + F.col("month") - 1
+    quarter = Window.partitionBy("branch_id").orderBy(index).rangeBetween(-2, 0)
+    return monthly.select(
+        *RATE_KEYS,
+        exact_hourly_rate(F.sum("salary_total").over(quarter), F.sum("seconds").over(quarter)).alias("salary_per_hour"),
+        F.sum("employees").over(quarter).alias("employee_months"),
+    )
+
+
 ROLLUP_LEVELS = {0: "branch_month", 1: "month", 3: "year", 7: "all"}
 
 

@@ -48,3 +48,12 @@ BRANCH_RATE_ROLLUP = query(
        year, month, branch_id, {rate('SUM(salary)', 'SUM(seconds)')} AS salary_per_hour
 FROM full_months GROUP BY ROLLUP (year, month, branch_id)"""
 )
+
+BRANCH_RATE_ROLLING_QUARTER = query(
+    f"""SELECT year, month, branch_id,
+       {rate('SUM(s) OVER w', 'SUM(t) OVER w')} AS salary_per_hour,
+       SUM(n) OVER w AS employee_months
+FROM (SELECT year, month, branch_id, SUM(salary) AS s, SUM(seconds) AS t, COUNT(*) AS n
+      FROM full_months GROUP BY year, month, branch_id) m
+WINDOW w AS (PARTITION BY branch_id ORDER BY year * 12 + month - 1 RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+)

@@ -138,6 +138,10 @@ def branch_yearly_rate(spark, data_dir):
     return rates.branch_yearly_rate(*_inputs(spark, data_dir))
 
 
+def branch_rate_rolling_quarter(spark, data_dir):
+    return rates.branch_rate_rolling_quarter(*_inputs(spark, data_dir))
+
+
 def branch_rate_rollup(spark, data_dir):
     return rates.branch_rate_rollup(*_inputs(spark, data_dir))
 
