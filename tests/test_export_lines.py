@@ -132,3 +132,60 @@ def test_read_export_files_from_disk(spark, tmp_path):
         ("timesheets_s1_2021_10.csv", i + 1, line) for i, line in enumerate(DIALECTS)
     ]
     assert export_files.timesheet_file_scan(lines).count() == 4
+
+
+def _decoded_fields(line):
+    text = line[:-1] if line.endswith("\r") else line
+    fields = next(csv.reader([text], strict=True))
+    if len(fields) == 1:
+        fields = next(csv.reader([fields[0]], strict=True)) if fields[0] else [""]
+    return [None if f == "" else f for f in fields]
+
+
+def _iso_date(text):
+    import datetime
+
+    if text is None or re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text) is None:
+        return None
+    try:
+        return datetime.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decoded_values_match_brute_force(spark, data_root, folder):
+    import decimal
+
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{folder} not present")
+    tl = tables.timesheet_lines(spark, data_dir)
+    el = tables.employee_lines(spark, data_dir)
+    expected_ts, expected_emp = {}, {}
+    for r in tl.collect():
+        if _brute_force(r.line, TIMESHEET_HEADER, _timesheet_rule) == "record":
+            f = _decoded_fields(r.line)
+            expected_ts[(r.file, r.line_no)] = (
+                int(f[0]), None if f[1] is None else int(f[1]), _iso_date(f[2]), f[3], f[4]
+            )
+    for r in el.collect():
+        if _brute_force(r.line, EMPLOYEE_HEADER, _employee_rule) == "record":
+            f = _decoded_fields(r.line)
+            expected_emp[(r.file, r.line_no)] = (
+                None if f[0] is None else int(f[0]),
+                None if f[1] is None else int(f[1]),
+                None if f[2] is None else decimal.Decimal(f[2]).quantize(decimal.Decimal("0.01")),
+                f[3],
+                f[4],
+            )
+    got_ts = {
+        (r.file, r.line_no): (r.timesheet_id, r.employee_id, r.date, r.checkin, r.checkout)
+        for r in export_files.timesheet_file_scan(tl).collect()
+    }
+    got_emp = {
+        (r.file, r.line_no): (r.employe_id, r.branch_id, r.salary, r.join_date, r.resign_date)
+        for r in export_files.employee_file_scan(el).collect()
+    }
+    assert got_ts == expected_ts
+    assert got_emp == expected_emp
