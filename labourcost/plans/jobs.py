@@ -120,14 +120,32 @@ def upsert_from_exports(
 
 
 def touched_months(timesheets: DataFrame, since: datetime.datetime) -> DataFrame:
-    """Work months of the clock records loaded at or after ``since`` (a UTC instant)."""
+    """Work months of the clock records loaded at or after ``since`` (naive means UTC).
+
+    The cutoff is compared with the column itself, so the predicate reaches
+    the Parquet scan and skips row groups loaded before it.
+    """
     if since.tzinfo is None:
         since = since.replace(tzinfo=datetime.timezone.utc)
-    micros = int(since.timestamp() * 1_000_000)
-    recent = timesheets.filter((F.unix_micros(F.col("loaded_at")) >= F.lit(micros)) & F.col("date").isNotNull())
+    recent = timesheets.filter((F.col("loaded_at") >= F.lit(since)) & F.col("date").isNotNull())
     return recent.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
 
 
+def records_of_months(timesheets: DataFrame, months: DataFrame) -> DataFrame | None:
+    """All clock records of the given work months, or None when there are none.
+
+    The months are collected (at most one row per calendar month, so a few
+    hundred at most) and become literal filters: a range on the work date,
+    which the Parquet scan uses to skip row groups, and an exact month list.
+    """
+    firsts = sorted(r[0] for r in months.select(F.make_date("year", "month", F.lit(1))).collect())
+    if not firsts:
+        return None
+    end = F.add_months(F.lit(firsts[-1]), 1)
+    in_range = timesheets.filter((F.col("date") >= F.lit(firsts[0])) & (F.col("date") < end))
+    return in_range.filter(F.trunc(F.col("date"), "month").isin(firsts))
+
+
 def incremental_refresh(
     spark: SparkSession,
     employees: DataFrame,
@@ -139,15 +157,16 @@ def incremental_refresh(
 
     Each touched month is recomputed from every clock record of that month,
     not only the new ones, because one late invalid shift can withdraw a
-    whole employee-month.
+    whole employee-month; records of other months are not read beyond the
+    Parquet row groups the date range cannot skip.
     """
     published.ensure_table(spark, location)
     require_rows(employees, "employees")
     require_rows(timesheets, "timesheets")
-    months = touched_months(timesheets, since)
-    rates = branch_hourly_rate(timesheets, employees)
-    batch = rates.join(months, ["year", "month"], "left_semi")
-    published.upsert(spark, batch, location)
+    records = records_of_months(timesheets, touched_months(timesheets, since))
+    if records is None:
+        return
+    published.upsert(spark, branch_hourly_rate(records, employees), location)
 
 
 def staging_load(
