@@ -111,19 +111,36 @@ def check_unique_keys(batch: DataFrame) -> None:
         )
 
 
+def _months_filter(batch: DataFrame) -> F.Column:
+    """A predicate on the partition columns selecting the months present in the batch.
+
+    The months are collected (one row per calendar month, so a few hundred
+    at most), which makes the predicate a literal partition filter: only the
+    touched month folders of the table are listed and read.
+    """
+    months = batch.select(*PARTITIONS).distinct().collect()
+    codes = [r.year * 100 + r.month for r in months if r.year is not None and r.month is not None]
+    cond = (F.col("year") * 100 + F.col("month")).isin(codes) if codes else F.lit(False)
+    if len(codes) < len(months):
+        cond = cond | F.col("year").isNull() | F.col("month").isNull()
+    return cond
+
+
 def merged_months(spark: SparkSession, batch: DataFrame, location: str, insert: bool = True) -> DataFrame:
     """All rows of the months the batch touches, with the batch applied.
 
     Target rows whose key is in the batch take the batch rate (every copy,
     NULL rates included); with ``insert`` the batch keys missing from the
-    target are added once.  Rows of other months are not read: the semi-join
-    on the touched months lets Spark prune the target's partitions.
+    target are added once.  Rows of other months are not read.
     """
     batch = _shape(batch)
     target = read_table(spark, location)
-    months = batch.select(*PARTITIONS).distinct()
-    touched = target.join(months, _keys_match(target, months, PARTITIONS), "left_semi")
-    updates = batch.select(*[F.col(k).alias(f"_b_{k}") for k in RATE_KEYS], F.col("salary_per_hour").alias("_b_rate"), F.lit(True).alias("_b_hit"))
+    touched = target.filter(_months_filter(batch))
+    updates = batch.select(
+        *[F.col(k).alias(f"_b_{k}") for k in RATE_KEYS],
+        F.col("salary_per_hour").alias("_b_rate"),
+        F.lit(True).alias("_b_hit"),
+    )
     cond = None
     for k in RATE_KEYS:
         c = touched[k].eqNullSafe(updates[f"_b_{k}"])
