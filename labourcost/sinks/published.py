@@ -111,7 +111,7 @@ def check_unique_keys(batch: DataFrame) -> None:
         )
 
 
-def _months_filter(batch: DataFrame) -> F.Column:
+def months_filter(batch: DataFrame) -> F.Column:
     """A predicate on the partition columns selecting the months present in the batch.
 
     The months are collected (one row per calendar month, so a few hundred
@@ -135,7 +135,7 @@ def merged_months(spark: SparkSession, batch: DataFrame, location: str, insert:
     """
     batch = _shape(batch)
     target = read_table(spark, location)
-    touched = target.filter(_months_filter(batch))
+    touched = target.filter(months_filter(batch))
     updates = batch.select(
         *[F.col(k).alias(f"_b_{k}") for k in RATE_KEYS],
         F.col("salary_per_hour").alias("_b_rate"),

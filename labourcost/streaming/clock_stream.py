@@ -100,8 +100,9 @@ def _ensure(spark: SparkSession, location: str, schema: T.StructType) -> None:
 def _replace_keys(spark: SparkSession, changed: DataFrame, location: str) -> None:
     """Put the changed employee-month states into the state table, whole month partitions at a time."""
     table = conform(spark.read.schema(MONTH_STATE).parquet(location), MONTH_STATE)
-    months = changed.select("year", "month").distinct()
-    kept = table.join(months, ["year", "month"], "left_semi").join(changed.select(*EMPLOYEE_MONTH), EMPLOYEE_MONTH, "left_anti")
+    kept = table.filter(published.months_filter(changed)).join(
+        changed.select(*EMPLOYEE_MONTH), EMPLOYEE_MONTH, "left_anti"
+    )
     rows = kept.unionByName(conform(changed, MONTH_STATE))
     run_id, pending = published.stage_rows(spark, rows, location)
     published.publish(spark, location, run_id, pending, MONTH_STATE)
@@ -110,7 +111,7 @@ def _replace_keys(spark: SparkSession, changed: DataFrame, location: str) -> Non
 def _rates_for_months(spark: SparkSession, months: DataFrame, state_location: str, roster: DataFrame) -> DataFrame:
     """Rates of the given months from the current employee-month states, with tombstones for empty months."""
     states = conform(spark.read.schema(MONTH_STATE).parquet(state_location), MONTH_STATE)
-    valid = states.join(months, ["year", "month"], "left_semi").filter(~F.col("tainted"))
+    valid = states.filter(published.months_filter(months)).filter(~F.col("tainted"))
     joined = valid.join(roster, "employee_id")
     kept = joined.filter(
         ~boundary_month(month_start(F.col("year"), F.col("month")), F.col("join_month"), F.col("resign_month"))
