@@ -36,7 +36,7 @@ def exact_hourly_rate(salary_total: Column, seconds: Column) -> Column:
 
 
 def float_hourly_rate(salary_total: Column, seconds: Column) -> Column:
-    """Floating-point rate rounded half to even, as a pandas computation gives it.
+    """Floating-point rate, scaled by 10^4 and rounded half to even, for consumers of double rates.
 
     NULL salaries count as zero; zero seconds give NULL.
     """

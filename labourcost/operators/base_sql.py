@@ -1,6 +1,6 @@
-"""Shared building blocks of the reference SQL (DuckDB dialect).
+"""Shared building blocks of the oracle SQL (DuckDB dialect).
 
-The reference SQL states what the operators compute, independently of the
+The oracle SQL states what the operators compute, independently of the
 DataFrame code, over the staged tables registered as views under their own
 names.  Tests run it in DuckDB and compare the results with Spark's.
 """

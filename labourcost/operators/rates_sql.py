@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the rate operators in :mod:`labourcost.operators.rates`."""
+"""Oracle SQL (DuckDB) for the rate operators in :mod:`labourcost.operators.rates`."""
 
 from labourcost.operators.base_sql import query, rate
 

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.clock import clock_is_blank
-from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate, full_employee_months
+from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate
 from labourcost.operators.joins import join_dimension
 from labourcost.operators.roster import clean_roster
 from labourcost.operators.typed import usable_timesheets, with_clock_columns

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reports in :mod:`labourcost.operators.reports`."""
+"""Oracle SQL (DuckDB) for the reports in :mod:`labourcost.operators.reports`."""
 
 from labourcost.operators.base_sql import blank, query
 

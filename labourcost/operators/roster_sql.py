@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the roster operators in :mod:`labourcost.operators.roster`
+"""Oracle SQL (DuckDB) for the roster operators in :mod:`labourcost.operators.roster`
 and the typing step of :mod:`labourcost.operators.typed`."""
 
 from labourcost.operators.base_sql import ISO_DATE, query

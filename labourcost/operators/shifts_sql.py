@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the clock-record operators in :mod:`labourcost.operators.shifts`."""
+"""Oracle SQL (DuckDB) for the clock-record operators in :mod:`labourcost.operators.shifts`."""
 
 from labourcost.operators.base_sql import blank, query
 

@@ -12,6 +12,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labourcost import schemas
 from labourcost.operators import rates, reports, roster, shifts, typed
 from labourcost.plans import jobs
 from labourcost.session import fresh_dir
@@ -339,4 +340,4 @@ def staging_load_job(spark, data_dir):
         quarantine_location=f"{folder}/staging/quarantine",
         rates_location=f"{folder}/analytics/salary_per_hour",
     )
-    return tables.read_parquet_table(spark, timesheets_location, tables.schemas.TIMESHEETS)
+    return tables.read_parquet_table(spark, timesheets_location, schemas.TIMESHEETS)

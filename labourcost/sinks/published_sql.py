@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the loads and comparisons in :mod:`labourcost.sinks.published`
+"""Oracle SQL (DuckDB) for the loads and comparisons in :mod:`labourcost.sinks.published`
 and the jobs in :mod:`labourcost.plans.jobs`, over the staged tables and the
 published table ``salary_per_hour`` as given."""
 

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result as multisets."""
+"""Helpers that compare a Spark result with a DuckDB oracle result as multisets."""
 
 import datetime
 import decimal

@@ -1,4 +1,4 @@
-"""Every query with an exact result against its DuckDB reference SQL."""
+"""Every query with an exact result against its DuckDB oracle SQL."""
 
 import os
 
@@ -31,7 +31,7 @@ def connections(data_root):
 
 
 @pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, connections, name, sql):
+def test_query_matches_oracle_sql(spark, connections, name, sql):
     for folder, (path, con) in connections.items():
         got = compare.spark_rows(getattr(runs, name)(spark, path))
         expected = compare.sql_rows(con, sql)
