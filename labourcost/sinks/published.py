@@ -47,7 +47,7 @@ def _keys_match(left: DataFrame, right: DataFrame, keys=RATE_KEYS) -> F.Column:
     return cond
 
 
-def ensure_table(spark: SparkSession, location: str, name: str | None = None) -> None:
+def ensure_table(spark: SparkSession, location: str, name: str | None = None, schema: T.StructType = SALARY_PER_HOUR) -> None:
     """Create the table's folder, and its catalog entry when named, if absent.
 
     ``name`` may be ``schema.table``; the schema is created as well.  The
@@ -58,16 +58,16 @@ def ensure_table(spark: SparkSession, location: str, name: str | None = None) ->
         if "." in name:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SALARY_PER_HOUR)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
             f"PARTITIONED BY (year, month) LOCATION '{location}'"
         )
-    if not _has_data_folder(spark, location):
-        spark.createDataFrame([], SALARY_PER_HOUR).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
+    if not _has_data_folder(spark, location, schema):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
 
 
-def _has_data_folder(spark: SparkSession, location: str) -> bool:
+def _has_data_folder(spark: SparkSession, location: str, schema: T.StructType) -> bool:
     try:
-        spark.read.schema(SALARY_PER_HOUR).parquet(location).limit(0).collect()
+        spark.read.schema(schema).parquet(location).limit(0).collect()
         return True
     except Exception as err:  # the folder does not exist yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

@@ -88,15 +88,6 @@ def month_states(stream: DataFrame) -> DataFrame:
     )
 
 
-def _ensure(spark: SparkSession, location: str, schema: T.StructType) -> None:
-    try:
-        spark.read.schema(schema).parquet(location).limit(0).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("year", "month").parquet(location)
-
-
 def _replace_keys(spark: SparkSession, changed: DataFrame, location: str) -> None:
     """Put the changed employee-month states into the state table, whole month partitions at a time."""
     table = conform(spark.read.schema(MONTH_STATE).parquet(location), MONTH_STATE)
@@ -148,9 +139,9 @@ def start_monthly_hours(
     withdrawing groups that no longer have a valid employee-month.
     """
     spark = stream.sparkSession
-    _ensure(spark, state_location, MONTH_STATE)
+    published.ensure_table(spark, state_location, schema=MONTH_STATE)
     if rates_location:
-        _ensure(spark, rates_location, RATE_STATE)
+        published.ensure_table(spark, rates_location, schema=RATE_STATE)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
