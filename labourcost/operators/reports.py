@@ -12,7 +12,8 @@ from pyspark.sql.window import Window
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.clock import clock_is_blank
-from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate
+from labourcost.functions.rates import exact_hourly_rate
+from labourcost.operators.rates import boundary_month, branch_hourly_rate, employee_month_rate, full_employee_months, totals
 from labourcost.operators.joins import join_dimension
 from labourcost.operators.roster import clean_roster
 from labourcost.operators.typed import usable_timesheets, with_clock_columns
@@ -81,6 +82,36 @@ def top_cost_branch_months(timesheets: DataFrame, employees: DataFrame, top: int
     return leaders.withColumn("rank", F.rank().over(Window.orderBy(F.col("salary_per_hour").desc())))
 
 
+def employee_rate_outliers(timesheets: DataFrame, employees: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Kept employee-months whose own rate is at least ``factor`` times, or at most
+    1/``factor`` of, the rate of their branch-month.
+
+    Branch-month totals are aggregated from the same employee-months (Spark
+    reuses the shared shuffle) and joined back after a counted size check;
+    rows without a rate on either side are left out.  ``ratio`` is the
+    employee's rate divided by the branch-month's, as a double.
+    """
+    months = full_employee_months(timesheets, employees)
+    per_branch = totals(months, RATE_KEYS).select(
+        *[F.col(k).alias(f"_b_{k}") for k in RATE_KEYS],
+        exact_hourly_rate(F.col("salary_total"), F.col("seconds")).alias("branch_rate"),
+    )
+    on = (
+        (F.col("year") == F.col("_b_year"))
+        & (F.col("month") == F.col("_b_month"))
+        & F.col("branch_id").eqNullSafe(F.col("_b_branch_id"))
+    )
+    joined = join_dimension(months, per_branch, on)
+    rate = exact_hourly_rate(F.col("salary"), F.col("seconds"))
+    ratio = F.col("salary_per_hour").cast("double") / F.col("branch_rate").cast("double")
+    rated = joined.select(
+        *EMPLOYEE_MONTH, "branch_id", "salary", "seconds", rate.alias("salary_per_hour"), "branch_rate"
+    ).filter(F.col("salary_per_hour").isNotNull() & (F.col("branch_rate") > 0))
+    return rated.withColumn("ratio", ratio).filter(
+        (F.col("ratio") >= F.lit(factor)) | (F.col("ratio") <= F.lit(1.0 / factor))
+    )
+
+
 def approx_employee_rate_quantiles(timesheets: DataFrame, employees: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of the individual rates in each month.
 

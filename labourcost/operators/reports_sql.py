@@ -1,6 +1,6 @@
 """Oracle SQL (DuckDB) for the reports in :mod:`labourcost.operators.reports`."""
 
-from labourcost.operators.base_sql import blank, query
+from labourcost.operators.base_sql import blank, query, rate
 
 _UTC_DAYS = "CAST((epoch_us(loaded_at) - ((epoch_us(loaded_at) % 86400000000 + 86400000000) % 86400000000)) // 86400000000 AS INTEGER)"
 
@@ -129,3 +129,14 @@ DAILY_LOAD_VOLUME = query(
 FROM (SELECT *, {_UTC_DAYS} AS load_day FROM timesheets) q
 GROUP BY load_day"""
 )
+
+EMPLOYEE_RATE_OUTLIERS = query(
+    f"""SELECT * FROM (
+    SELECT f.employee_id, f.year, f.month, f.branch_id, f.salary, f.seconds,
+           {rate('f.salary', 'f.seconds')} AS salary_per_hour, r.salary_per_hour AS branch_rate,
+           CAST({rate('f.salary', 'f.seconds')} AS DOUBLE) / CAST(r.salary_per_hour AS DOUBLE) AS ratio
+    FROM full_months f
+    JOIN rates r ON r.year = f.year AND r.month = f.month AND r.branch_id IS NOT DISTINCT FROM f.branch_id
+    WHERE r.salary_per_hour > 0 AND {rate('f.salary', 'f.seconds')} IS NOT NULL) q
+WHERE ratio >= 3.0 OR ratio <= 1.0 / 3.0"""
+)

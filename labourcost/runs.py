@@ -162,6 +162,10 @@ def top_cost_branch_months(spark, data_dir):
     return reports.top_cost_branch_months(*_inputs(spark, data_dir))
 
 
+def employee_rate_outliers(spark, data_dir):
+    return reports.employee_rate_outliers(*_inputs(spark, data_dir))
+
+
 def approx_employee_rate_quantiles(spark, data_dir):
     return reports.approx_employee_rate_quantiles(*_inputs(spark, data_dir))
 
