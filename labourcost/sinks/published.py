@@ -31,6 +31,7 @@ JOURNAL = T.StructType(
         T.StructField("pending", T.StringType()),
         T.StructField("state", T.StringType()),
         T.StructField("at", T.TimestampType()),
+        T.StructField("mode", T.StringType()),
     ]
 )
 
@@ -85,15 +86,15 @@ def _shape(batch: DataFrame) -> DataFrame:
 
 
 def overwrite(spark: SparkSession, batch: DataFrame, location: str) -> None:
-    """Replace every row of the table with the batch (static overwrite of all partitions)."""
-    (
-        _shape(batch)
-        .repartition(*PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITIONS)
-        .parquet(location)
-    )
+    """Replace every row of the table with the batch (static overwrite of all partitions).
+
+    The batch is staged and journaled first, so a failure while the table is
+    being replaced is finished by the next write (see :func:`recover`).
+    """
+    ensure_table(spark, location)
+    recover(spark, location)
+    run_id, pending = stage_rows(spark, _shape(batch), location, mode="static")
+    publish(spark, location, run_id, pending, mode="static")
 
 
 def append(spark: SparkSession, batch: DataFrame, location: str) -> None:
@@ -163,19 +164,22 @@ def _pending_path(location: str, run_id: str) -> str:
     return f"{location.rstrip('/')}_pending/{run_id}"
 
 
-def _record(spark: SparkSession, location: str, run_id: str, pending: str, state: str) -> None:
+def _record(spark: SparkSession, location: str, run_id: str, pending: str, state: str, mode: str) -> None:
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_id, pending, state, now)], JOURNAL).coalesce(1).write.mode("append").parquet(
+    spark.createDataFrame([(run_id, pending, state, now, mode)], JOURNAL).coalesce(1).write.mode("append").parquet(
         _journal_path(location)
     )
 
 
-def _publish(spark: SparkSession, pending: str, location: str, schema: T.StructType = SALARY_PER_HOUR) -> None:
+def _publish(
+    spark: SparkSession, pending: str, location: str, schema: T.StructType = SALARY_PER_HOUR, mode: str = "dynamic"
+) -> None:
+    """Write the staged rows over the table: ``dynamic`` replaces their partitions, ``static`` everything."""
     staged = spark.read.schema(schema).parquet(pending)
     (
         conform(staged, schema)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(*PARTITIONS)
         .parquet(location)
     )
@@ -191,19 +195,27 @@ def recover(spark: SparkSession, location: str, schema: T.StructType = SALARY_PE
             return 0
         raise
     published = {r.run_id for r in rows if r.state == "published"}
-    unfinished = sorted((r.at, r.run_id, r.pending) for r in rows if r.state == "staged" and r.run_id not in published)
-    for _, run_id, pending in unfinished:
-        _publish(spark, pending, location, schema)
-        _record(spark, location, run_id, pending, "published")
+    unfinished = sorted(
+        (r.at, r.run_id, r.pending, r.mode or "dynamic")
+        for r in rows
+        if r.state == "staged" and r.run_id not in published
+    )
+    for _, run_id, pending, mode in unfinished:
+        _publish(spark, pending, location, schema, mode)
+        _record(spark, location, run_id, pending, "published", mode)
     return len(unfinished)
 
 
-def stage_rows(spark: SparkSession, rows: DataFrame, location: str) -> tuple[str, str]:
-    """Write whole replacement partitions to a new pending folder and journal them as staged."""
+def stage_rows(spark: SparkSession, rows: DataFrame, location: str, mode: str = "dynamic") -> tuple[str, str]:
+    """Write replacement rows to a new pending folder and journal them as staged.
+
+    ``mode`` says how they will replace the table: ``dynamic`` replaces the
+    partitions they contain, ``static`` the whole table.
+    """
     run_id = uuid.uuid4().hex
     pending = _pending_path(location, run_id)
     rows.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
-    _record(spark, location, run_id, pending, "staged")
+    _record(spark, location, run_id, pending, "staged", mode)
     return run_id, pending
 
 
@@ -212,10 +224,17 @@ def stage(spark: SparkSession, batch: DataFrame, location: str, insert: bool = T
     return stage_rows(spark, merged_months(spark, batch, location, insert), location)
 
 
-def publish(spark: SparkSession, location: str, run_id: str, pending: str, schema: T.StructType = SALARY_PER_HOUR) -> None:
-    """Replace the staged partitions in the table, then journal the run as published."""
-    _publish(spark, pending, location, schema)
-    _record(spark, location, run_id, pending, "published")
+def publish(
+    spark: SparkSession,
+    location: str,
+    run_id: str,
+    pending: str,
+    schema: T.StructType = SALARY_PER_HOUR,
+    mode: str = "dynamic",
+) -> None:
+    """Write the staged rows over the table, then journal the run as published."""
+    _publish(spark, pending, location, schema, mode)
+    _record(spark, location, run_id, pending, "published", mode)
 
 
 def _merge(spark: SparkSession, batch: DataFrame, location: str, insert: bool) -> None:
@@ -230,7 +249,7 @@ def _merge(spark: SparkSession, batch: DataFrame, location: str, insert: bool) -
     check_unique_keys(batch)
     pending = _pending_path(location, run_id)
     merged_months(spark, batch, location, insert).repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
-    _record(spark, location, run_id, pending, "staged")
+    _record(spark, location, run_id, pending, "staged", "dynamic")
     publish(spark, location, run_id, pending)
 
 

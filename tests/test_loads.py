@@ -101,3 +101,10 @@ def test_load_actions_stale_keys_and_comparison(spark):
         (2020, 1, 20): "stale",
         (2020, 2, 10): "new",
     }
+
+
+def test_stop_during_full_replacement_is_finished_as_a_replacement(spark, target):
+    run_id, pending = published.stage_rows(spark, rates_df(spark, BATCH), target, mode="static")
+    # The run stops after staging; recovery must replace the whole table, not merge months.
+    assert published.recover(spark, target) == 1
+    assert table_rows(spark, target) == sorted(BATCH)
