@@ -50,15 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     When the session names none (a local test run) a fresh local folder is
-    created and recorded in the session, so later calls agree.
+    made the context's checkpoint folder, so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="labourcost-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="labourcost-"))
+        configured = spark.sparkContext.getCheckpointDir()
+    return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
