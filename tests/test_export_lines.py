@@ -189,3 +189,35 @@ def test_decoded_values_match_brute_force(spark, data_root, folder):
     }
     assert got_ts == expected_ts
     assert got_emp == expected_emp
+
+
+def test_random_records_round_trip_in_all_dialects(spark):
+    import io
+    import random
+
+    from labourcost.functions.csvline import decode_lines
+
+    rng = random.Random(20240607)
+    alphabet = ['a', 'b', '7', ' ', ',', '"', ':', '-', ' ', 'é']
+
+    def encode(fields, quoting):
+        buf = io.StringIO()
+        csv.writer(buf, quoting=quoting, lineterminator="").writerow(fields)
+        return buf.getvalue()
+
+    rows, expected = [], {}
+    for i in range(3000):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(5)]
+        dialect = i % 3
+        if dialect == 0:
+            line = encode(fields, csv.QUOTE_MINIMAL)
+        elif dialect == 1:
+            line = encode(fields, csv.QUOTE_ALL)
+        else:
+            line = encode([encode(fields, csv.QUOTE_MINIMAL)], csv.QUOTE_ALL)
+        line += "\r" if rng.random() < 0.5 else ""
+        rows.append(("f.csv", i + 1, line))
+        expected[i + 1] = fields
+    decoded = decode_lines(spark.createDataFrame(rows, EXPORT_LINES)).select("line_no", "_quoting_ok", "_fields")
+    got = {r.line_no: (r._quoting_ok, list(r._fields)) for r in decoded.collect()}
+    assert got == {n: (True, f) for n, f in expected.items()}
