@@ -2,7 +2,7 @@
 and the jobs in :mod:`labourcost.plans.jobs`, over the staged tables and the
 published table ``salary_per_hour`` as given."""
 
-from labourcost.operators.base_sql import query
+from labourcost.operators.base_sql import ISO_DATE, blank, query
 
 _KEY = """t.year IS NOT DISTINCT FROM b.year AND t.month IS NOT DISTINCT FROM b.month
  AND t.branch_id IS NOT DISTINCT FROM b.branch_id"""
@@ -80,3 +80,16 @@ FROM (SELECT year, month, branch_id, COUNT(*) AS n, MIN(salary_per_hour) AS lo,
       FROM salary_per_hour GROUP BY year, month, branch_id) t
 FULL OUTER JOIN (SELECT *, true AS present FROM rates) b ON {_KEY}"""
 )
+
+STRICT_FULL_REFRESH_JOB = query(
+    """SELECT year, month, branch_id, salary_per_hour FROM salary_per_hour WHERE EXISTS (SELECT 1 FROM bad)
+UNION ALL
+SELECT year, month, branch_id, salary_per_hour FROM rates WHERE NOT EXISTS (SELECT 1 FROM bad)""",
+    f"""bad AS (
+    SELECT timesheet_id AS id FROM ts_all
+    WHERE (NOT {blank('checkin')} AND checkin_s IS NULL) OR (NOT {blank('checkout')} AND checkout_s IS NULL)
+    UNION ALL
+    SELECT employe_id AS id FROM employees
+    WHERE (join_date <> '' AND NOT (regexp_full_match(join_date, '{ISO_DATE}') AND TRY_CAST(join_date AS DATE) IS NOT NULL))
+       OR (resign_date <> '' AND NOT (regexp_full_match(resign_date, '{ISO_DATE}') AND TRY_CAST(resign_date AS DATE) IS NOT NULL)))""",
+)

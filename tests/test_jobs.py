@@ -91,3 +91,11 @@ def test_empty_input_check_counts_decoded_records(spark, small_dir):
     assert set(got) == {"employees", "timesheets", "employee_lines", "timesheet_lines"}
     assert got["timesheets"][0] == tables.timesheets(spark, small_dir).count()
     assert not any(empty for _, empty in got.values())
+
+
+def test_strict_refresh_on_clean_inputs_writes_the_rates(spark, tmp_path):
+    target = str(tmp_path / "rates")
+    published.ensure_table(spark, target)
+    published.append(spark, spark.createDataFrame([(2019, 1, 1, None)], "year int, month int, branch_id bigint, salary_per_hour decimal(18,4)"), target)
+    jobs.full_refresh(spark, fx.employees_df(spark), fx.timesheets_df(spark), target, strict=True)
+    assert fx.as_result(published.read_table(spark, target).collect()) == fx.as_result(fx.GOLDEN_RESULT)
