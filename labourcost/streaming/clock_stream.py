@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.rates import exact_hourly_rate
+from labourcost.operators.joins import fits_broadcast
 from labourcost.operators.rates import boundary_month
 from labourcost.operators.shifts import invalid_shifts, month_validity
 from labourcost.operators.typed import usable_timesheets
@@ -139,6 +140,9 @@ def start_monthly_hours(
     withdrawing groups that no longer have a valid employee-month.
     """
     spark = stream.sparkSession
+    if roster is not None:
+        # The roster is static: count it once and decide the join strategy for every micro-batch.
+        roster = F.broadcast(roster) if fits_broadcast(roster) else roster
     published.ensure_table(spark, state_location, schema=MONTH_STATE)
     if rates_location:
         published.ensure_table(spark, rates_location, schema=RATE_STATE)
