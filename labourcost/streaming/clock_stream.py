@@ -147,11 +147,17 @@ def start_monthly_hours(
     if rates_location:
         published.ensure_table(spark, rates_location, schema=RATE_STATE)
 
+    started = {"recovered": False}
+
     def apply(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
-        published.recover(session, state_location, MONTH_STATE)
-        if rates_location:
-            published.recover(session, rates_location, RATE_STATE)
+        # A run that stopped while publishing is finished before the first new
+        # batch; within one run every batch publishes completely before the next.
+        if not started["recovered"]:
+            published.recover(session, state_location, MONTH_STATE)
+            if rates_location:
+                published.recover(session, rates_location, RATE_STATE)
+            started["recovered"] = True
         if changed.isEmpty():
             return
         changed = changed.persist()
