@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourcost.functions.calendar import strict_date
+from labourcost.operators.joins import join_dimension
 from labourcost.operators.typed import typed_employees
 
 ROSTER_VALUES = ["branch_id", "salary", "join_month", "resign_month"]
@@ -70,9 +71,14 @@ def repeated_employee_ids(employees: DataFrame) -> DataFrame:
 
 
 def roster_quarantine(employees: DataFrame) -> DataFrame:
-    """Roster rows that clean_roster drops, each with its reason and id count."""
+    """Roster rows that clean_roster drops, each with its reason and id count.
+
+    The per-id counts are joined back after a counted size check, so an id
+    repeated on a large share of the roster is matched where its rows lie
+    instead of in one shuffle task.
+    """
     counts = id_counts(employees)
-    joined = employees.join(counts, "employe_id", "left")
+    joined = join_dimension(employees, counts, "employe_id", "left")
     return joined.filter(F.col("employe_id").isNull() | (F.col("copies") > 1)).select(
         *employees.columns,
         F.when(F.col("employe_id").isNull(), F.lit("no_id")).otherwise(F.lit("repeated_id")).alias("reason"),
