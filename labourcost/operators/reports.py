@@ -223,6 +223,65 @@ def excluded_salary_share(timesheets: DataFrame, employees: DataFrame) -> DataFr
     )
 
 
+def payroll_cost_by_branch(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per branch-month, the salary of everyone employed that month beside the salary the clocks show.
+
+    A clean-roster employee is on the payroll from the join month to the
+    resign month, both included.  A missing join date means employed since
+    the first month of the clock records, a missing resign date until the
+    last; a join month after the resign month gives no payroll months.  The
+    clock-record span is two scalars read with one aggregate.
+
+    ``payroll_*`` count the employees on the payroll and their salaries,
+    ``clocked_*`` the employees with a clock record that month (valid or not,
+    inside their employment or not), and ``rate_salary`` the part of that
+    salary the rate counts (untainted, not a join or resign month).  Each
+    employee becomes at most one row per month of the span; both sides are
+    unioned and grouped once, with partial aggregation, so a branch holding
+    most of the staff still aggregates in parallel.
+    """
+    span = timesheets.filter(F.col("date").isNotNull()).agg(
+        F.min(F.trunc("date", "month")).alias("first"), F.max(F.trunc("date", "month")).alias("last")
+    ).first()
+    sums = ["payroll_employees", "payroll_salary", "clocked_employees", "clocked_salary", "rate_salary"]
+    none_salary = F.lit(None).cast("decimal(10,2)")
+    present = _present_employee_months(timesheets, employees).select(
+        *RATE_KEYS,
+        F.lit(0).alias("payroll_employees"),
+        none_salary.alias("payroll_salary"),
+        F.lit(1).alias("clocked_employees"),
+        F.col("salary").alias("clocked_salary"),
+        F.when(~F.col("tainted") & ~F.col("boundary"), F.col("salary")).alias("rate_salary"),
+    )
+    parts = present
+    if span is not None and span["first"] is not None:
+        first, last = F.lit(span["first"]), F.lit(span["last"])
+        roster = clean_roster(employees)
+        start = F.greatest(F.coalesce(F.col("join_month"), first), first)
+        stop = F.least(F.coalesce(F.col("resign_month"), last), last)
+        months = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+        payroll = roster.select("branch_id", "salary", F.explode(months).alias("_month")).select(
+            F.year("_month").alias("year"),
+            F.month("_month").alias("month"),
+            "branch_id",
+            F.lit(1).alias("payroll_employees"),
+            F.col("salary").alias("payroll_salary"),
+            F.lit(0).alias("clocked_employees"),
+            none_salary.alias("clocked_salary"),
+            none_salary.alias("rate_salary"),
+        )
+        parts = payroll.unionByName(present)
+    grouped = parts.groupBy(*RATE_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
+    return grouped.select(
+        *RATE_KEYS,
+        F.col("payroll_employees").cast("bigint"),
+        F.col("payroll_salary").cast("decimal(28,2)"),
+        F.col("clocked_employees").cast("bigint"),
+        F.col("clocked_salary").cast("decimal(28,2)"),
+        F.col("rate_salary").cast("decimal(28,2)"),
+    )
+
+
 def missing_rate_branch_months(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Branch-months whose employees clocked but for which no rate is produced, and why.
 

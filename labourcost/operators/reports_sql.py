@@ -140,3 +140,32 @@ EMPLOYEE_RATE_OUTLIERS = query(
     WHERE r.salary_per_hour > 0 AND {rate('f.salary', 'f.seconds')} IS NOT NULL) q
 WHERE ratio >= 3.0 OR ratio <= 1.0 / 3.0"""
 )
+
+PAYROLL_COST_BY_BRANCH = query(
+    """SELECT coalesce(p.year, c.year) AS year, coalesce(p.month, c.month) AS month,
+       coalesce(p.branch_id, c.branch_id) AS branch_id,
+       coalesce(p.payroll_employees, 0) AS payroll_employees, p.payroll_salary,
+       coalesce(c.clocked_employees, 0) AS clocked_employees, c.clocked_salary, c.rate_salary
+FROM payroll_totals p
+FULL JOIN clocked_totals c
+  ON p.year = c.year AND p.month = c.month AND p.branch_id IS NOT DISTINCT FROM c.branch_id""",
+    _PRESENT
+    + """, span AS (
+    SELECT CAST(date_trunc('month', MIN(date)) AS DATE) AS first_month,
+           CAST(date_trunc('month', MAX(date)) AS DATE) AS last_month
+    FROM timesheets WHERE date IS NOT NULL
+), calendar AS (
+    SELECT CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS m FROM span
+), payroll_totals AS (
+    SELECT CAST(year(c.m) AS INTEGER) AS year, CAST(month(c.m) AS INTEGER) AS month, r.branch_id,
+           COUNT(*) AS payroll_employees, CAST(SUM(r.salary) AS DECIMAL(28, 2)) AS payroll_salary
+    FROM roster r JOIN calendar c
+      ON c.m >= coalesce(r.join_month, c.m) AND c.m <= coalesce(r.resign_month, c.m)
+    GROUP BY 1, 2, 3
+), clocked_totals AS (
+    SELECT year, month, branch_id, COUNT(*) AS clocked_employees,
+           CAST(SUM(salary) AS DECIMAL(28, 2)) AS clocked_salary,
+           CAST(SUM(salary) FILTER (WHERE NOT tainted AND NOT boundary) AS DECIMAL(28, 2)) AS rate_salary
+    FROM present GROUP BY year, month, branch_id
+)""",
+)

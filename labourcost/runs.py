@@ -186,6 +186,10 @@ def excluded_salary_share(spark, data_dir):
     return reports.excluded_salary_share(*_inputs(spark, data_dir))
 
 
+def payroll_cost_by_branch(spark, data_dir):
+    return reports.payroll_cost_by_branch(*_inputs(spark, data_dir))
+
+
 def missing_rate_branch_months(spark, data_dir):
     return reports.missing_rate_branch_months(*_inputs(spark, data_dir))
 
