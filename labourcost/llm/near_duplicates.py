@@ -29,7 +29,7 @@ from labourcost.llm.stored import stored
 from labourcost.llm.words import map_texts, shingle_hashes, words
 
 CODE_BITS = 15
-CROWDED = 128
+CROWDED = 16
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
