@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourcost.llm.decontamination import find_benchmark_items
+from labourcost.llm.language_id import predict_language
+from labourcost.llm.line_dedup import drop_repeated_lines
 from labourcost.llm.mixing import cycled_weights, mix_report
 from labourcost.llm.near_duplicates import near_duplicate_groups
 from labourcost.llm.packing import pack_documents
+from labourcost.llm.quality_classifier import score_quality
 from labourcost.llm.quality_rules import judge_quality
 from labourcost.llm.stored import table
+from labourcost.llm.suffix_tree_lm import score_texts
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
@@ -43,3 +47,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "_kept").select(
         "doc_id", *names, failed.alias("base_failed"), (~failed & F.col("_kept")).alias("kept")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them are held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return predict_language(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them are held out from learning."""
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_quality(table(spark, data_dir, "documents"), labels, ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that occur elsewhere, exactly or nearly."""
+    return drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language model score of every document; a seventh of them are held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(table(spark, data_dir, "documents"), ~held_out).select("*", held_out.alias("held_out"))
