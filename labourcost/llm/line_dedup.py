@@ -11,8 +11,7 @@ In a set of candidates every line is first compared with one of them.  Only
 lines that this leaves unconnected are compared with each other, so the many
 variants of one template do not produce all of their pairs.
 
-Everything is a Spark expression.  Votes of a SimHash are counted for several
-bits at a time in lanes of one number, wide enough for the line's word count.
+Everything is a Spark expression or aggregation.
 """
 
 from functools import reduce
@@ -24,30 +23,27 @@ from labourcost.llm.components import connected_components
 from labourcost.llm.stored import stored
 
 BITS, BLOCK = 60, 15
-LANES = [6, 10, 15, 30]
+LANE = 30
+ONES = 1 | 1 << LANE
 PAIRS = [(a, b) for b in range(BITS // BLOCK) for a in range(b)]
 
 
-def _majority(lane: int) -> Column:
-    """Bits set in over half of ``_hashes``, of which there are fewer than ``2 ** (lane - 1)``."""
-    ones = sum(1 << at for at in range(0, BITS, lane))
-    bias = (F.lit(1 << (lane - 1)) - F.floor(F.size("_hashes") / 2) - 1).cast("bigint") * F.lit(ones)
+def simhashes(lines: DataFrame) -> DataFrame:
+    """``print``, the SimHash of the words of ``letters``, for each ``doc_id``, ``line_no`` and ``line_key``.
 
-    def bit(k: int) -> Column:
-        votes = F.aggregate(
-            "_hashes", F.lit(0).cast("bigint"), lambda sum_, h: sum_ + F.shiftright(h, k).bitwiseAND(F.lit(ones))
-        )
-        return F.shiftleft(F.shiftright(votes + bias, lane - 1).bitwiseAND(F.lit(ones)), k)
-
-    return reduce(lambda x, y: x.bitwiseOR(y), [bit(k) for k in range(lane)])
-
-
-def simhash() -> Column:
-    """SimHash of the 60-bit word hashes in column ``_hashes``."""
-    found = _majority(LANES[-1])
-    for lane in reversed(LANES[:-1]):
-        found = F.when(F.size("_hashes") < 1 << (lane - 1), _majority(lane)).otherwise(found)
-    return found
+    Bits k and k + 30 of all word hashes are counted in the two halves of one sum.
+    A half whose count exceeds half of the words carries into the half's last bit.
+    """
+    keys = ["doc_id", "line_no", "line_key"]
+    words = lines.select(*keys, F.explode(F.split("letters", " ")).alias("word"))
+    words = words.select(*keys, F.xxhash64("word").alias("h"))
+    votes = [F.sum(F.shiftright("h", k).bitwiseAND(F.lit(ONES))).alias(f"v{k}") for k in range(LANE)]
+    bias = (F.lit((1 << LANE - 1) - 1) - F.floor(F.col("n") / 2)).cast("bigint") * F.lit(ONES)
+    bits = [
+        F.shiftleft(F.shiftright(F.col(f"v{k}") + bias, LANE - 1).bitwiseAND(F.lit(ONES)), k) for k in range(LANE)
+    ]
+    counted = words.groupBy(*keys).agg(F.count("*").alias("n"), *votes)
+    return counted.select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("print"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -112,11 +108,8 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rows with a NULL ``doc_id`` are left as they are.
     """
     docs = docs.select("doc_id", "text")
-    words = F.transform(F.split("letters", " "), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << BITS) - 1)))
-    lines = _lines(docs.where("doc_id is not null")).select(
-        "doc_id", "line_no", F.xxhash64("letters").alias("line_key"), words.alias("_hashes")
-    )
-    lines = stored(lines.select("doc_id", "line_no", "line_key", simhash().alias("print")), "lines")
+    lines = _lines(docs.where("doc_id is not null")).withColumn("line_key", F.xxhash64("letters"))
+    lines = stored(simhashes(lines), "lines")
     different = lines.groupBy("line_key").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("print").alias("print"), F.count("*").alias("n")
     )
