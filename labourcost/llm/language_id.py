@@ -82,22 +82,23 @@ class Sample:
         self.codes[used], self.codes[PAD] = np.arange(len(used)), len(used)
         self.width = len(used) + 2
         follow = suffix_automaton(self.codes[coded].tolist())
-        table = np.zeros((len(follow), self.width), np.int64)
-        start = np.zeros(self.width, np.int64)
+        # The last state stands before a phrase; an unknown symbol is a phrase of its own and leads back to it.
+        self.outside = len(follow) * self.width * 2
+        begin = np.full(self.width, self.outside + 1)
         for symbol, target in follow[0].items():
-            start[symbol] = target
-        table[:] = start * self.width * 2 + 1
+            begin[symbol] = target * self.width * 2 + 1
+        table = np.tile(begin, (len(follow) + 1, 1))
         for state, targets in enumerate(follow):
             for symbol, target in targets.items():
                 table[state, symbol] = target * self.width * 2
-        table[:, len(used)] = 0
+        table[:, len(used)] = self.outside
         self.table = table.ravel().astype(np.int32)
         self.bits = np.log2(len(coded) + 2)
 
     def phrases(self, segments: np.ndarray) -> np.ndarray:
         """Phrases in each column of ``segments``."""
-        state = np.zeros(segments.shape[1], np.int32)
-        count = np.ones(segments.shape[1], np.int64)
+        state = np.full(segments.shape[1], self.outside, np.int32)
+        count = np.zeros(segments.shape[1], np.int64)
         for row in self.codes.astype(np.int32)[segments]:
             state = self.table[(state >> 1) + row]
             count += state & 1
