@@ -14,6 +14,7 @@ history spills to local disk and checkpoints incrementally instead of being
 held on the JVM heap.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -49,10 +50,13 @@ def build_session(app_name: str = "labourcost", master: str | None = None, conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run) a fresh local folder is
-    made the context's checkpoint folder, so later calls agree.
+    When a local session names none, a fresh local folder is made the context's
+    checkpoint folder, so later calls agree.  On a cluster the setting is required:
+    executors would each write to a folder of that name on their own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="labourcost-"))
         configured = spark.sparkContext.getCheckpointDir()

@@ -62,10 +62,24 @@ def ensure_table(spark: SparkSession, location: str, name: str | None = None, sc
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
             f"PARTITIONED BY (year, month) LOCATION '{location}'"
         )
+        entry = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        if _folder(spark, entry.data_type) != _folder(spark, location):
+            raise ValueError(f"table {name} is stored at {entry.data_type}, not at {location}")
     if not _has_data_folder(spark, location, schema):
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
 
 
+def _folder(spark: SparkSession, location: str) -> str:
+    """The location's path without its scheme and last slash."""
+    return spark._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling function wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _has_data_folder(spark: SparkSession, location: str, schema: T.StructType) -> bool:
     try:
         spark.read.schema(schema).parquet(location).limit(0).collect()
@@ -98,8 +112,13 @@ def overwrite(spark: SparkSession, batch: DataFrame, location: str) -> None:
 
 
 def append(spark: SparkSession, batch: DataFrame, location: str) -> None:
-    """Add the batch's rows by column name; nothing is merged or removed."""
-    _shape(batch).repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
+    """Add the batch's rows by column name; nothing is merged or removed.
+
+    An interrupted write is finished first: done later, it would put its months
+    back as they were staged, without these rows.
+    """
+    recover(spark, location)
+    _shape(batch).hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
 
 
 def check_unique_keys(batch: DataFrame) -> None:
@@ -189,17 +208,13 @@ def recover(spark: SparkSession, location: str, schema: T.StructType = SALARY_PE
     """Publish again every staged run the journal does not show as published; return how many."""
     try:
         journal = spark.read.schema(JOURNAL).parquet(_journal_path(location))
-        rows = journal.collect()
+        done = journal.where("state = 'published'").select("run_id")
+        rows = journal.where("state = 'staged'").join(done, "run_id", "left_anti").collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return 0
         raise
-    published = {r.run_id for r in rows if r.state == "published"}
-    unfinished = sorted(
-        (r.at, r.run_id, r.pending, r.mode or "dynamic")
-        for r in rows
-        if r.state == "staged" and r.run_id not in published
-    )
+    unfinished = sorted((r.at, r.run_id, r.pending, r.mode or "dynamic") for r in rows)
     for _, run_id, pending, mode in unfinished:
         _publish(spark, pending, location, schema, mode)
         _record(spark, location, run_id, pending, "published", mode)
@@ -210,11 +225,12 @@ def stage_rows(spark: SparkSession, rows: DataFrame, location: str, mode: str =
     """Write replacement rows to a new pending folder and journal them as staged.
 
     ``mode`` says how they will replace the table: ``dynamic`` replaces the
-    partitions they contain, ``static`` the whole table.
+    partitions they contain, ``static`` the whole table.  Rows of one month may
+    be written by several tasks, so a month with many rows needs no task of its own.
     """
     run_id = uuid.uuid4().hex
     pending = _pending_path(location, run_id)
-    rows.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
+    rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
     _record(spark, location, run_id, pending, "staged", mode)
     return run_id, pending
 
@@ -232,25 +248,24 @@ def publish(
     schema: T.StructType = SALARY_PER_HOUR,
     mode: str = "dynamic",
 ) -> None:
-    """Write the staged rows over the table, then journal the run as published."""
+    """Write the staged rows over the table, journal the run as published and drop the staged copy."""
     _publish(spark, pending, location, schema, mode)
     _record(spark, location, run_id, pending, "published", mode)
+    _remove(spark, pending)
 
 
 def _merge(spark: SparkSession, batch: DataFrame, location: str, insert: bool) -> None:
     ensure_table(spark, location)
     recover(spark, location)
-    run_id = uuid.uuid4().hex
-    # The batch is computed once and kept with the run: the key check and the
-    # merge both read this copy instead of recomputing the batch's plan.
-    batch_copy = f"{_pending_path(location, run_id)}_batch"
+    # The batch is computed once: the key check and the merge both read this
+    # copy instead of recomputing the batch's plan.
+    batch_copy = f"{_pending_path(location, uuid.uuid4().hex)}_batch"
     _shape(batch).write.parquet(batch_copy)
     batch = spark.read.schema(SALARY_PER_HOUR).parquet(batch_copy)
     check_unique_keys(batch)
-    pending = _pending_path(location, run_id)
-    merged_months(spark, batch, location, insert).repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(pending)
-    _record(spark, location, run_id, pending, "staged", "dynamic")
+    run_id, pending = stage(spark, batch, location, insert)
     publish(spark, location, run_id, pending)
+    _remove(spark, batch_copy)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, location: str) -> None:

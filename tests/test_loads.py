@@ -2,6 +2,8 @@
 
 import decimal
 
+import os
+
 import pytest
 
 from labourcost.schemas import SALARY_PER_HOUR
@@ -108,3 +110,45 @@ def test_stop_during_full_replacement_is_finished_as_a_replacement(spark, target
     # The run stops after staging; recovery must replace the whole table, not merge months.
     assert published.recover(spark, target) == 1
     assert table_rows(spark, target) == sorted(BATCH)
+
+
+def test_appended_rows_outlive_an_interrupted_upsert(spark, target):
+    published.stage(spark, rates_df(spark, BATCH), target)
+    # The run stops here.  Rows appended to the same month must survive the next write.
+    published.append(spark, rates_df(spark, [(2020, 1, 77, "7.0000")]), target)
+    published.upsert(spark, rates_df(spark, [(2020, 1, 10, "8.0000")]), target)
+    assert table_rows(spark, target) == [
+        (2019, 12, 10, "1.0000"),
+        (2020, 1, 10, "8.0000"),
+        (2020, 1, 20, "3.0000"),
+        (2020, 1, 77, "7.0000"),
+        (2020, 2, 10, "6.0000"),
+    ]
+
+
+def test_staged_copies_go_once_published(spark, target):
+    for rate in ("5.0000", "6.0000"):
+        published.upsert(spark, rates_df(spark, [(2020, 1, 10, rate)]), target)
+    assert not os.path.exists(f"{target}_pending") or not os.listdir(f"{target}_pending")
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    location = str(tmp_path / "large")
+    rows = spark.range(200_000).selectExpr(
+        "2020 AS year", "1 AS month", "id AS branch_id", "CAST(id AS decimal(18,4)) AS salary_per_hour"
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64KB")
+    try:
+        _, pending = published.stage_rows(spark, rows, location)
+    finally:
+        spark.conf.set(size, before)
+    assert len([f for f in os.listdir(f"{pending}/year=2020/month=1") if f.endswith(".parquet")]) > 1
+
+
+def test_a_table_name_bound_to_another_folder_is_refused(spark, tmp_path):
+    published.ensure_table(spark, str(tmp_path / "one"), "bound_test.rates")
+    published.ensure_table(spark, str(tmp_path / "one"), "bound_test.rates")
+    with pytest.raises(ValueError, match="bound_test.rates"):
+        published.ensure_table(spark, str(tmp_path / "two"), "bound_test.rates")

@@ -1,5 +1,7 @@
 """The shared work folder comes from the session, and is made only when the session names none."""
 
+import pytest
+
 from labourcost import session
 
 
@@ -15,8 +17,9 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
+    def __init__(self, master):
         self.folder = None
+        self.master = master
 
     def getCheckpointDir(self):
         return self.folder
@@ -26,9 +29,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, configured):
+    def __init__(self, configured, master="local[2]"):
         self.conf = _Conf(configured)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_configured_folder_is_used():
@@ -41,3 +44,9 @@ def test_missing_folder_is_made_once():
     assert first.endswith("/context-id")
     assert session.shared_dir(s) == first
     assert session.fresh_dir(s, "run").startswith(first + "/run-")
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_dir(_Session(None, master))
