@@ -72,11 +72,11 @@ def full_refresh(
     Keys that are no longer produced disappear, and repeated keys collapse to
     the one computed row.  Rerunning on the same inputs gives the same table.
     """
-    published.ensure_table(spark, location, table_name)
     require_rows(employees, "employees")
     require_rows(timesheets, "timesheets")
     if strict:
         check_strict(timesheets, employees)
+    published.ensure_table(spark, location, table_name)
     published.overwrite(spark, branch_hourly_rate(timesheets, employees), location)
 
 
@@ -110,10 +110,10 @@ def upsert_from_exports(
     Late records form their own months, which replace published values for
     their keys; nothing is deleted.
     """
-    published.ensure_table(spark, location)
     roster, records = decode_exports(employee_lines, timesheet_lines)
     require_rows(roster, "employee_lines")
     require_rows(records, "timesheet_lines")
+    published.ensure_table(spark, location)
     if quarantine_location:
         write_quarantine(employee_lines, timesheet_lines, quarantine_location)
     published.upsert(spark, branch_hourly_rate(records, roster), location)
@@ -138,12 +138,12 @@ def records_of_months(timesheets: DataFrame, months: DataFrame) -> DataFrame | N
     hundred at most) and become literal filters: a range on the work date,
     which the Parquet scan uses to skip row groups, and an exact month list.
     """
-    firsts = sorted(r[0] for r in months.select(F.make_date("year", "month", F.lit(1))).collect())
-    if not firsts:
+    found = sorted((r.year, r.month) for r in months.collect())
+    if not found:
         return None
-    end = F.add_months(F.lit(firsts[-1]), 1)
-    in_range = timesheets.filter((F.col("date") >= F.lit(firsts[0])) & (F.col("date") < end))
-    return in_range.filter(F.trunc(F.col("date"), "month").isin(firsts))
+    start, last = (F.make_date(F.lit(year), F.lit(month), F.lit(1)) for year, month in (found[0], found[-1]))
+    in_range = timesheets.filter((F.col("date") >= start) & (F.col("date") < F.add_months(last, 1)))
+    return in_range.filter((F.year("date") * 12 + F.month("date")).isin([12 * year + month for year, month in found]))
 
 
 def incremental_refresh(
@@ -160,9 +160,9 @@ def incremental_refresh(
     whole employee-month; records of other months are not read beyond the
     Parquet row groups the date range cannot skip.
     """
-    published.ensure_table(spark, location)
     require_rows(employees, "employees")
     require_rows(timesheets, "timesheets")
+    published.ensure_table(spark, location)
     records = records_of_months(timesheets, touched_months(timesheets, since))
     if records is None:
         return
@@ -187,6 +187,8 @@ def staging_load(
     (staging, output) the schemas and catalog tables are created when absent.
     """
     roster, records = decode_exports(employee_lines, timesheet_lines)
+    require_rows(roster, "employee_lines")
+    require_rows(records, "timesheet_lines")
     records = records.withColumn("loaded_at", F.current_timestamp())
     if schema_names:
         staging, output = schema_names

@@ -9,6 +9,8 @@ after the run.
 """
 
 import datetime
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,18 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.branch_hourly_rate(*_inputs(spark, data_dir))
 
 
+def _set_aside(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Write quarantined rows to a new work folder and return them as read back."""
+    location = fresh_dir(spark, purpose)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _run_schema(name: str) -> str:
+    """A catalog schema for one run; an entry left by an earlier run would keep its old location."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def seed_published_copy(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """Copy the published table into a new partitioned table folder and return its location."""
     location = f"{fresh_dir(spark, purpose)}/salary_per_hour"
@@ -56,7 +70,7 @@ def repeated_employee_ids(spark, data_dir):
 
 
 def roster_quarantine(spark, data_dir):
-    return roster.roster_quarantine(tables.employees(spark, data_dir))
+    return _set_aside(spark, roster.roster_quarantine(tables.employees(spark, data_dir)), "roster-quarantine")
 
 
 def malformed_roster_dates(spark, data_dir):
@@ -84,7 +98,7 @@ def attendance_days(spark, data_dir):
 
 
 def timesheet_quarantine(spark, data_dir):
-    return shifts.timesheet_quarantine(tables.timesheets(spark, data_dir))
+    return _set_aside(spark, shifts.timesheet_quarantine(tables.timesheets(spark, data_dir)), "timesheet-quarantine")
 
 
 def malformed_clock_times(spark, data_dir):
@@ -238,9 +252,10 @@ def file_header_check(spark, data_dir):
 
 
 def malformed_line_quarantine(spark, data_dir):
-    return export_files.malformed_line_quarantine(
-        tables.timesheet_lines(spark, data_dir), tables.employee_lines(spark, data_dir)
-    )
+    location = fresh_dir(spark, "line-quarantine")
+    employee_lines, timesheet_lines = tables.employee_lines(spark, data_dir), tables.timesheet_lines(spark, data_dir)
+    jobs.write_quarantine(employee_lines, timesheet_lines, location)
+    return spark.read.parquet(location)
 
 
 def empty_input_check(spark, data_dir):
@@ -296,7 +311,7 @@ def rate_changes_vs_published(spark, data_dir):
 def full_refresh_job(spark, data_dir):
     location = seed_published_copy(spark, data_dir, "full-refresh")
     timesheets, employees = _inputs(spark, data_dir)
-    jobs.full_refresh(spark, employees, timesheets, location)
+    jobs.full_refresh(spark, employees, timesheets, location, f"{_run_schema('analytics')}.salary_per_hour")
     return published.read_table(spark, location)
 
 
@@ -305,8 +320,8 @@ def strict_full_refresh_job(spark, data_dir):
     timesheets, employees = _inputs(spark, data_dir)
     try:
         jobs.full_refresh(spark, employees, timesheets, location, strict=True)
-    except jobs.MalformedInputError:
-        pass
+    except jobs.MalformedInputError as refused:
+        logging.getLogger(__name__).warning("%s", refused)
     return published.read_table(spark, location)
 
 
@@ -347,5 +362,6 @@ def staging_load_job(spark, data_dir):
         timesheets_location,
         quarantine_location=f"{folder}/staging/quarantine",
         rates_location=f"{folder}/analytics/salary_per_hour",
+        schema_names=(_run_schema("staging"), _run_schema("analytics")),
     )
     return tables.read_parquet_table(spark, timesheets_location, schemas.TIMESHEETS)

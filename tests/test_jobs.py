@@ -33,7 +33,19 @@ def test_header_only_exports_stop_before_writing(spark, tmp_path):
         jobs.upsert_from_exports(
             spark, lines(spark, EMPLOYEE_LINES, "e.csv"), lines(spark, TIMESHEET_LINES[:1], "t.csv"), target
         )
-    assert published.read_table(spark, target).count() == 0
+    with pytest.raises(jobs.EmptyInputError, match="timesheets"):
+        jobs.incremental_refresh(
+            spark, fx.employees_df(spark), fx.timesheets_df(spark, []), target, datetime.datetime(2020, 1, 1)
+        )
+    with pytest.raises(jobs.EmptyInputError, match="timesheets"):
+        jobs.full_refresh(spark, fx.employees_df(spark), fx.timesheets_df(spark, []), target, "never_made.rates")
+    with pytest.raises(jobs.EmptyInputError, match="timesheet_lines"):
+        jobs.staging_load(
+            spark, lines(spark, EMPLOYEE_LINES, "e.csv"), lines(spark, TIMESHEET_LINES[:1], "t.csv"),
+            *(str(tmp_path / n) for n in ("employees", "timesheets", "quarantine")),
+        )
+    assert list(tmp_path.iterdir()) == []
+    assert not spark.catalog.databaseExists("never_made")
 
 
 def test_upsert_from_exports_quarantines_and_merges(spark, tmp_path):
@@ -99,3 +111,34 @@ def test_strict_refresh_on_clean_inputs_writes_the_rates(spark, tmp_path):
     published.append(spark, spark.createDataFrame([(2019, 1, 1, None)], "year int, month int, branch_id bigint, salary_per_hour decimal(18,4)"), target)
     jobs.full_refresh(spark, fx.employees_df(spark), fx.timesheets_df(spark), target, strict=True)
     assert fx.as_result(published.read_table(spark, target).collect()) == fx.as_result(fx.GOLDEN_RESULT)
+
+
+def test_jobs_by_name_create_their_catalog_tables(spark, small_dir):
+    from labourcost import runs
+
+    before = {d.name for d in spark.catalog.listDatabases()}
+    runs.full_refresh_job(spark, small_dir)
+    runs.staging_load_job(spark, small_dir)
+    made = sorted({d.name for d in spark.catalog.listDatabases()} - before)
+    found = sorted((name.split("_")[0], t.name) for name in made for t in spark.catalog.listTables(name))
+    assert found == [
+        ("analytics", "salary_per_hour"),
+        ("analytics", "salary_per_hour"),
+        ("staging", "employees"),
+        ("staging", "timesheets"),
+    ]
+
+
+def test_strict_job_reports_what_it_refused(spark, small_dir, caplog):
+    from labourcost import runs
+
+    runs.strict_full_refresh_job(spark, small_dir)
+    assert "timesheet_id=" in caplog.text
+
+
+def test_incremental_refresh_takes_mistyped_years(spark, tmp_path):
+    rows = [(1, 1, datetime.date(219, 5, 2), "08:00:00", "16:00:00", fx.LOADED_AT)]
+    rows += [(2, 1, datetime.date(2020, 3, 2), "08:00:00", "16:00:00", fx.LOADED_AT)]
+    target = str(tmp_path / "rates")
+    jobs.incremental_refresh(spark, fx.employees_df(spark), fx.timesheets_df(spark, rows), target, datetime.datetime(2000, 1, 1))
+    assert {r.year for r in published.read_table(spark, target).collect()} == {219, 2020}
