@@ -46,13 +46,3 @@ def seconds_from_parts(parts: Column) -> Column:
     minute = F.try_element_at(parts, F.lit(2)).cast("int")
     second = F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0))
     return F.when((hour <= 23) & (minute <= 59) & (second <= 59), hour * 3600 + minute * 60 + second)
-
-
-def clock_seconds(raw: Column) -> Column:
-    """Seconds after midnight, or NULL when the time is missing or malformed."""
-    return seconds_from_parts(clock_parts(raw))
-
-
-def clock_is_malformed(raw: Column) -> Column:
-    """True when the time is present (non-blank after removing quotes) but unusable."""
-    return (~clock_is_blank(raw)) & clock_seconds(raw).isNull()

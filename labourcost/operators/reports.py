@@ -87,7 +87,8 @@ def employee_rate_outliers(timesheets: DataFrame, employees: DataFrame, factor:
     1/``factor`` of, the rate of their branch-month.
 
     Branch-month totals are aggregated from the same employee-months (Spark
-    reuses the shared shuffle) and joined back after a counted size check;
+    reuses the shared shuffle) and joined back; adaptive execution broadcasts
+    them when they turn out small and splits large branches otherwise;
     rows without a rate on either side are left out.  ``ratio`` is the
     employee's rate divided by the branch-month's, as a double.
     """
@@ -101,7 +102,7 @@ def employee_rate_outliers(timesheets: DataFrame, employees: DataFrame, factor:
         & (F.col("month") == F.col("_b_month"))
         & F.col("branch_id").eqNullSafe(F.col("_b_branch_id"))
     )
-    joined = join_dimension(months, per_branch, on)
+    joined = months.join(per_branch, on)
     rate = exact_hourly_rate(F.col("salary"), F.col("seconds"))
     ratio = F.col("salary_per_hour").cast("double") / F.col("branch_rate").cast("double")
     rated = joined.select(
@@ -152,19 +153,26 @@ def shift_length_histogram(timesheets: DataFrame, employees: DataFrame) -> DataF
     return joined.groupBy("branch_id", "bucket").agg(F.sum("n").cast("bigint").alias("shifts"))
 
 
-def approx_shift_length_quantiles(timesheets: DataFrame, employees: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of valid shift length per branch."""
-    shifts = _roster_shifts(timesheets, employees).filter(~F.col("invalid"))
-    return shifts.groupBy("branch_id").agg(
-        F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("_q"),
-        F.count(F.lit(1)).alias("shifts"),
-    ).select(
-        "branch_id",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"),
-        "shifts",
+def approx_shift_length_quantiles(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of valid shift length per branch, to the second.
+
+    Records are counted by employee and length before they meet the roster, and
+    quantiles are read from the counts: at most 86,400 lengths per branch.
+    """
+    valid = usable_timesheets(timesheets).filter(~F.col("invalid"))
+    counts = valid.groupBy("employee_id", "seconds").agg(F.count(F.lit(1)).alias("n"))
+    joined = join_dimension(counts, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
+    lengths = joined.groupBy("branch_id", "seconds").agg(F.sum("n").alias("n"))
+    branch = Window.partitionBy("branch_id")
+    ranked = lengths.select(
+        "*", F.sum("n").over(branch.orderBy("seconds")).alias("upto"), F.sum("n").over(branch).alias("shifts")
     )
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    reached = [
+        F.min(F.when(F.col("upto") >= F.ceil(F.col("shifts") * F.lit(q)), F.col("seconds"))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return ranked.groupBy("branch_id").agg(*reached, F.max("shifts").alias("shifts"))
 
 
 def missing_clock_rate_by_branch(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
@@ -223,29 +231,66 @@ def excluded_salary_share(timesheets: DataFrame, employees: DataFrame) -> DataFr
     )
 
 
+def _month_number(date: str) -> F.Column:
+    return F.year(date) * 12 + F.month(date)
+
+
+def _payroll(employees: DataFrame, months: list[int]) -> DataFrame:
+    """Employees and salaries on each branch's payroll in each of the given months (12 * year + month, sorted).
+
+    Joining and leaving are counted in the first listed month they show in; a
+    running sum over a branch's months then gives who is there.  One window group
+    holds one row per listed month.
+    """
+    listed = F.array(*[F.lit(m) for m in months])
+    staff = clean_roster(employees).select(
+        "branch_id",
+        "salary",
+        F.coalesce(_month_number("join_month"), F.lit(months[0])).alias("start"),
+        F.coalesce(_month_number("resign_month"), F.lit(months[-1])).alias("stop"),
+    )
+    staff = staff.filter("start <= stop")
+    joins = F.array_min(F.filter(listed, lambda m: m >= F.col("start")))
+    leaves = F.array_min(F.filter(listed, lambda m: m > F.col("stop")))
+    one, salary = F.lit(1).alias("people"), F.col("salary").cast("decimal(28,2)").alias("pay")
+    known = F.col("salary").isNotNull().cast("int").alias("paid")
+    changes = staff.select("branch_id", joins.alias("m"), one, known, salary)
+    changes = changes.union(staff.select("branch_id", leaves.alias("m"), -one, -known, -salary)).filter("m IS NOT NULL")
+    blank = staff.select("branch_id").distinct().select(
+        "branch_id", F.explode(listed).alias("m"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(28,2)")
+    )
+    sums = changes.union(blank).groupBy("branch_id", "m").agg(*[F.sum(c).alias(c) for c in ("people", "paid", "pay")])
+    so_far = Window.partitionBy("branch_id").orderBy("m")
+    there = sums.select("branch_id", "m", *[F.sum(c).over(so_far).alias(c) for c in ("people", "paid", "pay")])
+    return there.filter("people > 0").select(
+        F.floor((F.col("m") - 1) / 12).cast("int").alias("year"),
+        ((F.col("m") - 1) % 12 + 1).cast("int").alias("month"),
+        "branch_id",
+        F.col("people").alias("payroll_employees"),
+        F.when(F.col("paid") > 0, F.col("pay")).cast("decimal(28,2)").alias("payroll_salary"),
+    )
+
+
 def payroll_cost_by_branch(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Per branch-month, the salary of everyone employed that month beside the salary the clocks show.
 
-    A clean-roster employee is on the payroll from the join month to the
-    resign month, both included.  A missing join date means employed since
-    the first month of the clock records, a missing resign date until the
-    last; a join month after the resign month gives no payroll months.  The
-    clock-record span is two scalars read with one aggregate.
+    Only months that occur in the clock records are listed, so a mistyped date
+    adds one month and not all those up to it.  A clean-roster employee is on the
+    payroll from the join month to the resign month, both included.  A missing
+    join date means employed since the first month of the clock records, a
+    missing resign date until the last; a join month after the resign month gives
+    no payroll months.
 
     ``payroll_*`` count the employees on the payroll and their salaries,
     ``clocked_*`` the employees with a clock record that month (valid or not,
     inside their employment or not), and ``rate_salary`` the part of that
-    salary the rate counts (untainted, not a join or resign month).  Each
-    employee becomes at most one row per month of the span; both sides are
-    unioned and grouped once, with partial aggregation, so a branch holding
-    most of the staff still aggregates in parallel.
+    salary the rate counts (untainted, not a join or resign month).
     """
-    span = timesheets.filter(F.col("date").isNotNull()).agg(
-        F.min(F.trunc("date", "month")).alias("first"), F.max(F.trunc("date", "month")).alias("last")
-    ).first()
+    dated = timesheets.filter(F.col("date").isNotNull())
+    months = sorted(r[0] for r in dated.select(_month_number("date")).distinct().collect())
     sums = ["payroll_employees", "payroll_salary", "clocked_employees", "clocked_salary", "rate_salary"]
-    none_salary = F.lit(None).cast("decimal(10,2)")
-    present = _present_employee_months(timesheets, employees).select(
+    none_salary = F.lit(None).cast("decimal(28,2)")
+    parts = _present_employee_months(timesheets, employees).select(
         *RATE_KEYS,
         F.lit(0).alias("payroll_employees"),
         none_salary.alias("payroll_salary"),
@@ -253,24 +298,11 @@ def payroll_cost_by_branch(timesheets: DataFrame, employees: DataFrame) -> DataF
         F.col("salary").alias("clocked_salary"),
         F.when(~F.col("tainted") & ~F.col("boundary"), F.col("salary")).alias("rate_salary"),
     )
-    parts = present
-    if span is not None and span["first"] is not None:
-        first, last = F.lit(span["first"]), F.lit(span["last"])
-        roster = clean_roster(employees)
-        start = F.greatest(F.coalesce(F.col("join_month"), first), first)
-        stop = F.least(F.coalesce(F.col("resign_month"), last), last)
-        months = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
-        payroll = roster.select("branch_id", "salary", F.explode(months).alias("_month")).select(
-            F.year("_month").alias("year"),
-            F.month("_month").alias("month"),
-            "branch_id",
-            F.lit(1).alias("payroll_employees"),
-            F.col("salary").alias("payroll_salary"),
-            F.lit(0).alias("clocked_employees"),
-            none_salary.alias("clocked_salary"),
-            none_salary.alias("rate_salary"),
+    if months:
+        payroll = _payroll(employees, months).select(
+            "*", F.lit(0).alias("clocked_employees"), none_salary.alias("clocked_salary"), none_salary.alias("rate_salary")
         )
-        parts = payroll.unionByName(present)
+        parts = payroll.unionByName(parts)
     grouped = parts.groupBy(*RATE_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
     return grouped.select(
         *RATE_KEYS,
@@ -321,10 +353,11 @@ def approx_branch_active_employees(timesheets: DataFrame, employees: DataFrame,
     rows = timesheets.filter(F.col("employee_id").isNotNull() & F.col("date").isNotNull()).select(
         "employee_id", F.year("date").alias("year"), F.month("date").alias("month")
     )
+    rows = rows.groupBy(*EMPLOYEE_MONTH).agg(F.count(F.lit(1)).alias("n"))
     joined = join_dimension(rows, clean_roster(employees).select("employee_id", "branch_id"), "employee_id")
     return joined.groupBy(*RATE_KEYS).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_config_k)).alias("employees"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("n").alias("rows"),
     )
 
 

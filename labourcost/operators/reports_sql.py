@@ -150,12 +150,8 @@ FROM payroll_totals p
 FULL JOIN clocked_totals c
   ON p.year = c.year AND p.month = c.month AND p.branch_id IS NOT DISTINCT FROM c.branch_id""",
     _PRESENT
-    + """, span AS (
-    SELECT CAST(date_trunc('month', MIN(date)) AS DATE) AS first_month,
-           CAST(date_trunc('month', MAX(date)) AS DATE) AS last_month
-    FROM timesheets WHERE date IS NOT NULL
-), calendar AS (
-    SELECT CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS m FROM span
+    + """, calendar AS (
+    SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS m FROM timesheets WHERE date IS NOT NULL
 ), payroll_totals AS (
     SELECT CAST(year(c.m) AS INTEGER) AS year, CAST(month(c.m) AS INTEGER) AS month, r.branch_id,
            COUNT(*) AS payroll_employees, CAST(SUM(r.salary) AS DECIMAL(28, 2)) AS payroll_salary

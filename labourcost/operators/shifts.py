@@ -59,13 +59,8 @@ def monthly_hours(timesheets: DataFrame) -> DataFrame:
 
 
 def tainted_months(typed: DataFrame) -> DataFrame:
-    """Keys of the employee-months that contain an invalid shift (one partially aggregated pass)."""
-    return (
-        typed.groupBy(*EMPLOYEE_MONTH)
-        .agg(F.max("invalid").alias("tainted"))
-        .filter("tainted")
-        .select(*EMPLOYEE_MONTH)
-    )
+    """Keys of the employee-months that contain an invalid shift; only invalid records are grouped."""
+    return typed.filter("invalid").select(*EMPLOYEE_MONTH).distinct()
 
 
 def untainted_shifts(timesheets: DataFrame) -> DataFrame:

@@ -75,3 +75,12 @@ def test_payroll_cost_without_dated_records_counts_only_clocks(spark):
     rows = [(1, 1, None, "08:00:00", "16:00:00", datetime.datetime(2020, 5, 1))]
     df = reports.payroll_cost_by_branch(fx.timesheets_df(spark, rows), fx.employees_df(spark, fx.employee_rows(EMPLOYEES)))
     assert df.count() == 0
+
+
+def test_mistyped_dates_add_only_their_own_months(spark):
+    dates = [datetime.date(219, 5, 2), datetime.date(2020, 1, 6), datetime.date(2091, 3, 1)]
+    rows = [(i, 1, d, "08:00:00", "16:00:00", datetime.datetime(2020, 5, 1)) for i, d in enumerate(dates)]
+    roster = fx.employee_rows("employe_id,branch_id,salary,join_date,resign_date\n1,10,100,2019-01-01,\n2,10,200,,2020-06-30\n")
+    got = reports.payroll_cost_by_branch(fx.timesheets_df(spark, rows), fx.employees_df(spark, roster)).collect()
+    found = {(r.year, r.month): (r.payroll_employees, r.payroll_salary, r.clocked_employees) for r in got}
+    assert found == {(219, 5): (1, _d(200), 1), (2020, 1): (2, _d(300), 1), (2091, 3): (1, _d(100), 1)}
