@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from labourcost.llm.components import connected_components
 from labourcost.llm.stored import stored
+from labourcost.operators.joins import join_dimension
 
 BITS, BLOCK = 60, 15
 LANE = 30
@@ -31,11 +32,14 @@ PAIRS = [(a, b) for b in range(BITS // BLOCK) for a in range(b)]
 def simhashes(lines: DataFrame) -> DataFrame:
     """``print``, the SimHash of the words of ``letters``, for each ``doc_id``, ``line_no`` and ``line_key``.
 
+    Each different word votes once; else the few most frequent words of a language
+    would make all its long lines alike.
+
     Bits k and k + 30 of all word hashes are counted in the two halves of one sum.
     A half whose count exceeds half of the words carries into the half's last bit.
     """
     keys = ["doc_id", "line_no", "line_key"]
-    words = lines.select(*keys, F.explode(F.split("letters", " ")).alias("word"))
+    words = lines.select(*keys, F.explode(F.array_distinct(F.split("letters", " "))).alias("word"))
     words = words.select(*keys, F.xxhash64("word").alias("h"))
     votes = [F.sum(F.shiftright("h", k).bitwiseAND(F.lit(ONES))).alias(f"v{k}") for k in range(LANE)]
     bias = (F.lit((1 << LANE - 1) - 1) - F.floor(F.col("n") / 2)).cast("bigint") * F.lit(ONES)
@@ -78,7 +82,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     filed = filed.select("*", F.count("*").over(together).alias("n"), F.min("line_key").over(together).alias("leader"))
     filed = stored(filed.where("n > 1"), "filed-lines")
     wanted = stored(filed.select("line_key", "doc_id", "line_no").distinct(), "candidate-lines")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = join_dimension(docs, wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     signs = _lines(texts).join(wanted, ["doc_id", "line_no"]).select("line_key", _signs().alias("signs"))
     signs = stored(signs.dropDuplicates(["line_key"]), "candidate-texts")
     first, second = signs.toDF("a", "signs_a"), signs.toDF("b", "signs_b")
