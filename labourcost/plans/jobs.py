@@ -10,9 +10,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourcost.operators.rates import branch_hourly_rate
+from labourcost.operators.history import employee_history, transfer_aware_months, unusable_changes
+from labourcost.operators.rates import branch_hourly_rate, rates_from_months
+from labourcost.operators.repair import latest_versions, undecided_records
 from labourcost.operators.roster import malformed_roster_dates
 from labourcost.operators.shifts import malformed_clock_times
+from labourcost.session import fresh_dir
 from labourcost.sinks import published
 from labourcost.sources import export_files
 from labourcost.schemas import EMPLOYEES, TIMESHEETS, ddl
@@ -66,18 +69,54 @@ def full_refresh(
     location: str,
     table_name: str | None = None,
     strict: bool = False,
+    changes: DataFrame | None = None,
 ) -> None:
     """Recompute every branch-month and replace the published table with the result.
 
     Keys that are no longer produced disappear, and repeated keys collapse to
     the one computed row.  Rerunning on the same inputs gives the same table.
+    With ``changes``, the log of branch and salary changes, every employee-month
+    counts with the branch and salary of its time instead of the roster's.
     """
     require_rows(employees, "employees")
     require_rows(timesheets, "timesheets")
     if strict:
         check_strict(timesheets, employees)
     published.ensure_table(spark, location, table_name)
-    published.overwrite(spark, branch_hourly_rate(timesheets, employees), location)
+    if changes is None:
+        batch = branch_hourly_rate(timesheets, employees)
+    else:
+        batch = rates_from_months(transfer_aware_months(timesheets, employees, changes))
+    published.overwrite(spark, batch, location)
+
+
+def write_employee_history(changes: DataFrame, location: str, quarantine_location: str) -> None:
+    """Write the periods of unchanged branch and salary, and the log entries that give none, to new folders."""
+    unusable_changes(changes).write.parquet(quarantine_location)
+    employee_history(changes).write.parquet(location)
+
+
+def repair_staging(
+    spark: SparkSession,
+    employees: DataFrame,
+    timesheets: DataFrame,
+    employees_location: str,
+    timesheets_location: str,
+    quarantine_location: str,
+) -> None:
+    """Write staging tables without the traces of repeated loads to new folders.
+
+    Each clock record stays once, as last loaded.  Where rows of its last load
+    differ, nothing tells which is right: they all go to the quarantine.  Roster
+    rows that are equal in every column stay once.  A repaired table is left
+    as it is by another repair.
+    """
+    work = fresh_dir(spark, "record-versions")
+    latest_versions(timesheets).write.parquet(work)
+    versions = spark.read.parquet(work)
+    undecided_records(timesheets, versions).write.parquet(quarantine_location)
+    versions.where("decided").select(*[f.name for f in TIMESHEETS.fields]).write.parquet(timesheets_location)
+    employees.distinct().write.parquet(employees_location)
 
 
 def decode_exports(employee_lines: DataFrame, timesheet_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and a folder holding the staged tables as
 Parquet (``employees``, ``timesheets``, ``employee_lines``,
-``timesheet_lines``, ``salary_per_hour``) and returns a DataFrame.  Jobs that
+``timesheet_lines``, ``employee_changes``, ``salary_per_hour``) and returns a DataFrame.  Jobs that
 write work on a copy of the published table in a new folder below the shared
 folder named by ``spark.checkpoint.dir`` and return the table as read back
 after the run.
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labourcost import schemas
-from labourcost.operators import rates, reports, roster, shifts, typed
+from labourcost.operators import history, rates, reports, roster, shifts, typed
 from labourcost.plans import jobs
 from labourcost.session import fresh_dir
 from labourcost.sinks import published
@@ -164,6 +164,10 @@ def branch_rate_rollup(spark, data_dir):
 # ---------------------------------------------------------------------- reports
 
 
+def branch_rate_change_drivers(spark, data_dir):
+    return history.branch_rate_change_drivers(*_inputs(spark, data_dir), tables.employee_changes(spark, data_dir))
+
+
 def branch_rate_rank(spark, data_dir):
     return reports.branch_rate_rank(*_inputs(spark, data_dir))
 
@@ -315,6 +319,31 @@ def full_refresh_job(spark, data_dir):
     return published.read_table(spark, location)
 
 
+def transfer_aware_rate_job(spark, data_dir):
+    location = seed_published_copy(spark, data_dir, "transfer-aware-rates")
+    timesheets, employees = _inputs(spark, data_dir)
+    changes = tables.employee_changes(spark, data_dir)
+    name = f"{_run_schema('analytics')}.salary_per_hour"
+    jobs.full_refresh(spark, employees, timesheets, location, name, changes=changes)
+    return published.read_table(spark, location)
+
+
+def employee_history_job(spark, data_dir):
+    folder = fresh_dir(spark, "employee-history")
+    changes = tables.employee_changes(spark, data_dir)
+    jobs.write_employee_history(changes, f"{folder}/periods", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/periods")
+
+
+def staging_repair_job(spark, data_dir):
+    folder = fresh_dir(spark, "staging-repair")
+    timesheets, employees = _inputs(spark, data_dir)
+    jobs.repair_staging(
+        spark, employees, timesheets, f"{folder}/employees", f"{folder}/timesheets", f"{folder}/quarantine"
+    )
+    return tables.read_parquet_table(spark, f"{folder}/timesheets", schemas.TIMESHEETS)
+
+
 def strict_full_refresh_job(spark, data_dir):
     location = seed_published_copy(spark, data_dir, "strict-full-refresh")
     timesheets, employees = _inputs(spark, data_dir)

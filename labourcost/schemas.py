@@ -23,6 +23,17 @@ TIMESHEETS = T.StructType(
     ]
 )
 
+EMPLOYEE_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("employee_id", T.LongType()),
+        T.StructField("effective_date", T.DateType()),
+        T.StructField("branch_id", T.LongType()),
+        T.StructField("salary", T.DecimalType(18, 2)),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)
+
 EXPORT_LINES = T.StructType(
     [
         T.StructField("file", T.StringType()),

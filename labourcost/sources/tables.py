@@ -41,5 +41,9 @@ def employee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, table_path(data_dir, "employee_lines"), schemas.EXPORT_LINES)
 
 
+def employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet_table(spark, table_path(data_dir, "employee_changes"), schemas.EMPLOYEE_CHANGES)
+
+
 def published_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, table_path(data_dir, "salary_per_hour"), schemas.SALARY_PER_HOUR)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["employees", "timesheets", "employee_lines", "timesheet_lines", "salary_per_hour"]
+TABLES = ["employees", "timesheets", "employee_lines", "timesheet_lines", "employee_changes", "salary_per_hour"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,17 +5,17 @@ import os
 import pytest
 
 from labourcost import runs
-from labourcost.operators import rates_sql, reports_sql, roster_sql, shifts_sql
+from labourcost.operators import history_sql, rates_sql, reports_sql, roster_sql, shifts_sql
 from labourcost.sinks import published_sql
 from tests import compare
 
-MODULES = [rates_sql, shifts_sql, roster_sql, reports_sql, published_sql]
+MODULES = [history_sql, rates_sql, shifts_sql, roster_sql, reports_sql, published_sql]
 CASES = sorted(
     {
         name.lower(): getattr(m, name)
         for m in MODULES
         for name in dir(m)
-        if name.isupper() and not name.startswith("_") and name not in ("CTES", "CLOCK", "ISO_DATE")
+        if name.isupper() and not name.startswith("_") and name not in ("CTES", "CLOCK", "ISO_DATE", "PERIODS", "MONTHS")
     }.items()
 )
 
