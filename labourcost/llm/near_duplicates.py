@@ -155,11 +155,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group: the one with the smallest ``doc_id``.
 
-    Repeated rows of that document are reduced to one only if their ``doc_id``
-    is unique in the input; a NULL ``doc_id`` row always stays.
+    Rows are told apart by their place in the table, so of repeated rows one
+    stays, and rows with a NULL ``doc_id`` are compared like any other; such a
+    row stays only if its whole group has no ``doc_id``.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_repeated_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_repeated_id"], "left_anti")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = stored(rows, "numbered-documents")
+    groups = near_duplicate_groups(
+        rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")), shingle_words, max_bits
+    )
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row").alias("order")
+    members = rows.select("row", order).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    kept = members.groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
