@@ -13,10 +13,11 @@ so overlapping windows cost one subtraction each.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourcost.llm.simhash import BITS
@@ -89,17 +90,29 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least: float = 0.8)
     items under each of their ids.  Items are taken in blocks of a fixed size,
     each held against all documents, so a benchmark of any size fits in memory.
     """
+    found = None
+    for block in _blocks(items):
+        search = _search(block, least)
+
+        def row(doc_id, text, search=search):
+            return ((doc_id, *match) for match in search(text))
+
+        rows = map_texts(docs, row, "doc_id bigint, item_id bigint, start_word bigint, n_words int, similarity double")
+        found = rows if found is None else found.union(rows)
+    return found
+
+
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    """The items (id, text) in one or more blocks of about ``ITEMS_AT_ONCE``."""
     items = items.select("item_id", "text").where("text is not null")
     blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
-    found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = _find(docs, [(r.item_id, r.text.encode()) for r in part.toLocalIterator()], least)
-        found = rows if found is None else found.union(rows)
-    return found
+        yield [(r.item_id, r.text.encode()) for r in part.toLocalIterator()]
 
 
-def _find(docs: DataFrame, items: list[tuple[int, bytes]], least: float) -> DataFrame:
+def _search(items: list[tuple[int, bytes]], least: float) -> Callable[[bytes | None], Iterator[tuple]]:
+    """A function that finds (item id, first word, words, similarity) of the items in a text."""
     by_length: dict[int, list] = {}
     for item_id, text in items:
         if tokens := words(text):
@@ -116,7 +129,7 @@ def _find(docs: DataFrame, items: list[tuple[int, bytes]], least: float) -> Data
     low_bits[known & np.uint64(0xFFFF)] = True
     reach = max((g.shingles for g in long), default=1)
 
-    def row(doc_id, text):
+    def search(text):
         tokens = words(text)
         best: dict[int, tuple[float, int, int]] = {}
 
@@ -137,12 +150,25 @@ def _find(docs: DataFrame, items: list[tuple[int, bytes]], least: float) -> Data
                     for k in set().union(*(holders[h] for h in inside)):
                         note(long[k], hashes[start:end], start)
         for item, (similarity, start, length) in best.items():
-            yield doc_id, item, -start, length, similarity
+            yield item, -start, length, similarity
 
-    return map_texts(docs, row, "doc_id bigint, item_id bigint, start_word bigint, n_words int, similarity double")
+    return search
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a NULL ``doc_id`` stay."""
-    found = find_benchmark_items(docs, items, least).select(F.col("doc_id").alias("_leaked_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_leaked_id"], "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item, whatever their ``doc_id``.
+
+    Each row is judged where it lies; nothing is shuffled.
+    """
+    for block in _blocks(items):
+        docs = docs.where(~_holds_item(block, least))
+    return docs
+
+
+def _holds_item(items: list[tuple[int, bytes]], least: float) -> Column:
+    search = _search(items, least)
+
+    def holds(texts: pa.Array) -> pa.Array:
+        return pa.array([any(True for _ in search(text.as_py())) for text in texts], pa.bool_())
+
+    return F.arrow_udf(holds, "boolean")(F.col("text").cast("binary"))

@@ -24,6 +24,13 @@ def test_passages_are_found_where_they_stand(spark):
     assert {r.doc_id for r in drop_contaminated(documents(spark, texts), benchmark).collect()} == {2, 3, 5, 6}
 
 
+def test_rows_are_dropped_by_their_text_alone(spark):
+    item = prose(1, 40)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (3, item), (3, "clean too")], "doc_id bigint, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, benchmark).collect()) == ["clean", "clean too"]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     assert find_benchmark_items(documents(spark, ["a b c d e f"]), benchmark).count() == 0
