@@ -8,10 +8,11 @@ likelier it makes the texts.  Every distribution is smoothed with the shorter
 context's; without context it is the plain count plus one.  A word is scored in
 the longest state that fits.
 
-Only words that make up at least 1 in 50,000 tokens can be in a context, and only
-sequences that make up at least 1 in a million are told apart, so the tree has a
-bounded size and travels to the tasks whatever the size of the corpus.  Longer
-sequences are counted only where both of their shorter parts are frequent.
+Only words that make up at least 1 in 50,000 tokens can be in a context.  The count
+from which a sequence is told apart rises more slowly than the corpus, so more text
+gives a larger tree: up to 1 million sequences of a length from 15 million tokens,
+10 million from 150 billion.  That still fits each task.  Longer sequences are
+counted only where both of their shorter parts are frequent.
 
 Counts of single words have no such bound.  The 1,000,000 at most that make up a
 millionth of all tokens go to the tasks; occurrences of all others are joined by
@@ -34,6 +35,7 @@ from labourcost.llm.words import words
 DEPTH = 3
 CONTEXT_SHARE = 2e-5
 FREQUENT_SHARE = 1e-6
+SEQUENCE_RATE, SEQUENCE_POWER = 6e-5, 0.75
 GAIN = 10.0
 SMOOTHING = 1.0
 WORDS_AT_ONCE = 300_000
@@ -239,7 +241,7 @@ def numbered_texts(docs: DataFrame, learned_from: Column, frequent: Vocabulary)
 def learn(texts: DataFrame, frequent: Vocabulary, tokens: int, symbols: int) -> SuffixTree:
     """Grow the tree by one word of context after the other."""
     tree = SuffixTree(frequent.counts[: frequent.in_contexts + 1], tokens, symbols)
-    least = F.lit(max(2.0, tokens * FREQUENT_SHARE))
+    least = F.lit(max(2.0, SEQUENCE_RATE * tokens**SEQUENCE_POWER))
     for length in range(2, DEPTH + 2):
         counted = count_sequences(texts, tree.known[-1][0], length).where(F.col("count") >= least).toArrow()
         found = counted["sequence"].to_numpy().view(np.uint64)
