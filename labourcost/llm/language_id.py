@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_TEXTS = 40
-EXCERPT = 500
 SEGMENT = 512
 SYMBOLS_AT_ONCE = 1 << 22
 BREAK, PAD = 0, 1
@@ -125,32 +123,35 @@ def parse_costs(texts: list[np.ndarray], samples: list[Sample]) -> np.ndarray:
     return np.stack(costs, axis=1)
 
 
-def language_samples(docs: DataFrame) -> dict[str, bytes]:
-    """For each language of ``docs`` (``doc_id``, ``text``, ``lang``), the starts of up to 40 texts, 500 characters each.
+def language_samples(docs: DataFrame, sample_texts: int, excerpt: int) -> dict[str, bytes]:
+    """For each language of ``docs`` (``doc_id``, ``text``, ``lang``), the first ``excerpt`` characters of ``sample_texts`` texts.
 
     The texts are those whose ids hash lowest, the same in every run.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("lang is not null and text is not null")
-    ids = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_TEXTS)
+    ids = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_texts)
     chosen = [r.doc_id for r in ids.collect()]
-    rows = known.where(F.col("doc_id").isin(chosen)).select("doc_id", "lang", F.substring("text", 1, EXCERPT).alias("t"))
+    rows = known.where(F.col("doc_id").isin(chosen)).select("doc_id", "lang", F.substring("text", 1, excerpt).alias("t"))
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.collect()):
         texts.setdefault(row.lang, []).append(row.t)
     return {lang: "\n".join(parts).encode() for lang, parts in sorted(texts.items())}
 
 
-def predict_language(docs: DataFrame, learned_from: Column) -> DataFrame:
+def predict_language(
+    docs: DataFrame, learned_from: Column, sample_texts: int = 40, excerpt: int = 500
+) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every text.
 
-    ``learned_from`` selects the rows whose ``lang`` may be learned.  The score
+    ``learned_from`` selects the rows whose ``lang`` may be learned; of each
+    language, ``excerpt`` characters of ``sample_texts`` texts are.  The score
     is the share of the second-best language's cost that the best one saves,
     0 to 1.  NULL texts and texts without a letter are ``und`` with score 0, as
     is everything if no language is known.  Of equally good languages the first
     by name wins.  Repeated rows are judged alike.
     """
-    known = language_samples(docs.where(learned_from))
+    known = language_samples(docs.where(learned_from), sample_texts, excerpt)
     names, texts = list(known), tuple(known.values())
 
     def judged(ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = 1 << 16
 BITS_PER_URL = 4
 
 
@@ -55,8 +54,9 @@ def rule_for(rules: list[HostRule]) -> Column:
     return found
 
 
-def _word(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(WORDS)).cast("int")
+def _word(url: Column, size: int) -> Column:
+    """The place of ``url`` in a filter of ``size`` words."""
+    return F.pmod(F.xxhash64(url), F.lit(size)).cast("int")
 
 
 def _bits(url: Column) -> Column:
@@ -68,31 +68,36 @@ def _bits(url: Column) -> Column:
     return bits
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
-    """One row with the filter's words in order, from column ``url`` of canonical URLs."""
+def bloom_filter(listed: DataFrame, size: int) -> DataFrame:
+    """One row with the filter's ``size`` words in order, from column ``url`` of canonical URLs."""
     spark = listed.sparkSession
-    used = listed.select(_word(F.col("url")).alias("word"), _bits(F.col("url")).alias("bits"))
-    blank = spark.range(WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
+    used = listed.select(_word(F.col("url"), size).alias("word"), _bits(F.col("url")).alias("bits"))
+    blank = spark.range(size).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
     words = used.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     ordered = F.sort_array(F.collect_list(F.struct("word", "bits")))
     return words.agg(F.transform(ordered, lambda w: w["bits"]).alias("words"))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[HostRule]) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, listed: DataFrame, rules: list[HostRule], filter_words: int = 1 << 16
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row of ``pages``.
 
     The longest fitting rule decides.  Where none fits, URLs in column ``url`` of
     ``listed`` are blocked after both sides are made canonical, and all others
     allowed.  A URL that is NULL or has no ``://`` has an empty host and path and
     is allowed.  Repeated pages are judged each, a list may repeat URLs.
+
+    ``filter_words`` is the size of the Bloom filter, best one word for about
+    eight listed URLs; a smaller one passes more pages to the join.
     """
     blocked = listed.where("url is not null").select(canonical("url").alias("url")).where("url <> ''").distinct()
     found = pages.select("page_id", host("url").alias("host"), path("url").alias("path"), canonical("url").alias("_url"))
     found = found.select("*", rule_for(rules).alias("rule"))
-    words = bloom_filter(blocked).scalar()
+    words = bloom_filter(blocked, filter_words).scalar()
     bits = _bits(F.col("_url"))
     possible = (F.col("rule").isNull() & (F.col("host") != "")) & (
-        F.get(words, _word(F.col("_url"))).bitwiseAND(bits) == bits
+        F.get(words, _word(F.col("_url"), filter_words)).bitwiseAND(bits) == bits
     )
     found = found.select("*", F.coalesce(possible, F.lit(False)).alias("_possible"))
     verdict = F.lit("allow")
