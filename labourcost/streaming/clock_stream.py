@@ -25,6 +25,7 @@ from labourcost.functions.calendar import month_start
 from labourcost.functions.rates import exact_hourly_rate
 from labourcost.operators.joins import fits_broadcast
 from labourcost.operators.rates import boundary_month
+from labourcost.operators.revisions import arrivals
 from labourcost.operators.shifts import invalid_shifts, month_validity
 from labourcost.operators.typed import usable_timesheets
 from labourcost.schemas import EMPLOYEE_MONTH, RATE_KEYS, TIMESHEETS
@@ -42,6 +43,8 @@ MONTH_STATE = T.StructType(
     ]
 )
 
+ARRIVALS = "employee_id bigint, year int, month int, loaded_on date, seconds bigint, invalid boolean"
+
 RATE_STATE = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -79,6 +82,24 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def start_arrival_log(
+    stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Log once, for every arriving clock record, what it adds to its employee-month and on which day.
+
+    The log tells what the rates were after any past day
+    (:func:`labourcost.operators.revisions.late_month_revisions`), which the
+    state table, overwritten as records arrive, no longer does.
+    """
+    writer = arrivals(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now, interval).start(sink)
+
+
+def read_arrival_log(spark: SparkSession, sink: str) -> DataFrame:
+    """Arrivals logged so far (only committed micro-batches are visible)."""
+    return spark.read.schema(ARRIVALS).parquet(sink)
+
+
 def month_states(stream: DataFrame) -> DataFrame:
     """Running worked seconds, shifts and taint of every employee-month in the stream."""
     return month_validity(usable_timesheets(stream)).select(
