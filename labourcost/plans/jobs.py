@@ -119,21 +119,43 @@ def repair_staging(
     employees.distinct().write.parquet(employees_location)
 
 
+def _as_staged(employee_rows: DataFrame, clock_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded export rows shaped as the staged tables; clock records carry no load time."""
+    return employee_rows.select(*[f.name for f in EMPLOYEES.fields]), clock_records.select(
+        "timesheet_id", "employee_id", "date", "checkin", "checkout", F.lit(None).cast("timestamp").alias("loaded_at")
+    )
+
+
 def decode_exports(employee_lines: DataFrame, timesheet_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Roster rows and clock records decoded from export lines, shaped as the staged tables.
 
     Decoded clock records carry no load time; ``loaded_at`` is NULL.
     """
-    roster = export_files.employee_file_scan(employee_lines).select(*[f.name for f in EMPLOYEES.fields])
-    records = export_files.timesheet_file_scan(timesheet_lines).select(
-        "timesheet_id", "employee_id", "date", "checkin", "checkout", F.lit(None).cast("timestamp").alias("loaded_at")
-    )
-    return roster, records
+    return _as_staged(export_files.employee_file_scan(employee_lines), export_files.timesheet_file_scan(timesheet_lines))
+
+
+def decode_once(
+    spark: SparkSession, employee_lines: DataFrame, timesheet_lines: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As :func:`decode_exports`, and the malformed lines, all from one decoding kept in the work folder."""
+    folder = fresh_dir(spark, "classified-lines")
+    classified = {
+        "employees": export_files.classify_employee_lines(employee_lines),
+        "timesheets": export_files.classify_timesheet_lines(timesheet_lines),
+    }
+    for name, lines in classified.items():
+        text = F.when(F.col("kind") == "malformed", F.col("line"))
+        lines.withColumn("line", text).write.parquet(f"{folder}/{name}")
+    employees, timesheets = (spark.read.parquet(f"{folder}/{name}") for name in classified)
+    malformed = export_files.malformed_lines(timesheets.unionByName(employees))
+    return *_as_staged(export_files.employee_records(employees), export_files.timesheet_records(timesheets)), malformed
 
 
-def write_quarantine(employee_lines: DataFrame, timesheet_lines: DataFrame, location: str) -> None:
-    """Append the malformed export lines, with their reason, to a quarantine dataset."""
-    export_files.malformed_line_quarantine(timesheet_lines, employee_lines).write.mode("append").parquet(location)
+def write_quarantine(spark: SparkSession, malformed: DataFrame, location: str) -> None:
+    """Append malformed lines, with their reason, that the quarantine at ``location`` does not hold yet."""
+    malformed.limit(0).write.mode("append").parquet(location)
+    held = spark.read.schema(malformed.schema).parquet(location)
+    malformed.join(held, ["file", "line_no", "line"], "left_anti").select(*malformed.columns).write.mode("append").parquet(location)
 
 
 def upsert_from_exports(
@@ -149,12 +171,12 @@ def upsert_from_exports(
     Late records form their own months, which replace published values for
     their keys; nothing is deleted.
     """
-    roster, records = decode_exports(employee_lines, timesheet_lines)
+    roster, records, malformed = decode_once(spark, employee_lines, timesheet_lines)
     require_rows(roster, "employee_lines")
     require_rows(records, "timesheet_lines")
     published.ensure_table(spark, location)
     if quarantine_location:
-        write_quarantine(employee_lines, timesheet_lines, quarantine_location)
+        write_quarantine(spark, malformed, quarantine_location)
     published.upsert(spark, branch_hourly_rate(records, roster), location)
 
 
@@ -225,7 +247,7 @@ def staging_load(
     Malformed lines go to the quarantine dataset.  With ``schema_names``
     (staging, output) the schemas and catalog tables are created when absent.
     """
-    roster, records = decode_exports(employee_lines, timesheet_lines)
+    roster, records, malformed = decode_once(spark, employee_lines, timesheet_lines)
     require_rows(roster, "employee_lines")
     require_rows(records, "timesheet_lines")
     records = records.withColumn("loaded_at", F.current_timestamp())
@@ -237,6 +259,6 @@ def staging_load(
         spark.sql(f"CREATE TABLE IF NOT EXISTS {staging}.timesheets ({ddl(TIMESHEETS)}) USING parquet LOCATION '{timesheets_location}'")
         if rates_location:
             published.ensure_table(spark, rates_location, f"{output}.salary_per_hour")
-    write_quarantine(employee_lines, timesheet_lines, quarantine_location)
+    write_quarantine(spark, malformed, quarantine_location)
     roster.write.mode("append").parquet(employees_location)
     records.write.mode("append").parquet(timesheets_location)

@@ -258,7 +258,7 @@ def file_header_check(spark, data_dir):
 def malformed_line_quarantine(spark, data_dir):
     location = fresh_dir(spark, "line-quarantine")
     employee_lines, timesheet_lines = tables.employee_lines(spark, data_dir), tables.timesheet_lines(spark, data_dir)
-    jobs.write_quarantine(employee_lines, timesheet_lines, location)
+    jobs.write_quarantine(spark, export_files.malformed_line_quarantine(timesheet_lines, employee_lines), location)
     return spark.read.parquet(location)
 
 

@@ -7,28 +7,38 @@ line with its reason, so that records + headers + empty + malformed always
 adds up to the file's lines and nothing is dropped silently.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labourcost.functions.calendar import strict_date
 from labourcost.functions.csvline import blank_or, decode_lines, is_integer, is_money
+from labourcost.operators.joins import join_dimension
 from labourcost.schemas import EMPLOYEE_HEADER, TIMESHEET_HEADER
+from labourcost.session import fresh_dir
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV export files as ``(file, line_no, line)`` with 1-based line numbers.
 
-    Each file is read whole by one task (``wholetext``), which is what makes
-    exact line numbers possible; export files are per site and month, so a
-    file is small next to executor memory while the number of files is what
-    grows.  Carriage returns stay on the line for the decoder to judge.
+    Large files are read in blocks by many tasks.  A first pass counts the lines
+    of each block; a line's number is its place in the block plus the lines of
+    the blocks before.  Carriage returns stay on the line for the decoder to judge.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file"), F.col("value")
+    read = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("value").alias("line"),
     )
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = whole.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    counted = fresh_dir(spark, "export-blocks")
+    read.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines")).write.parquet(counted)
+    up_to_here = Window.partitionBy("_path").orderBy("_block")
+    blocks = spark.read.parquet(counted).select(
+        "_path", "_block", (F.sum("_lines").over(up_to_here) - F.col("_lines") - F.col("_first") + 1).alias("_shift")
+    )
+    lines = join_dimension(read, blocks, ["_path", "_block"])
+    return lines.select("file", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
 
 
 def _timesheet_record(fields: F.Column) -> F.Column:
@@ -82,9 +92,9 @@ def _value(fields: F.Column, i: int) -> F.Column:
     return F.nullif(fields[i], F.lit(""))
 
 
-def timesheet_file_scan(lines: DataFrame) -> DataFrame:
-    """Clock records decoded from export lines; headers, empty and malformed lines are left out."""
-    records = classify_timesheet_lines(lines).filter(F.col("kind") == "record")
+def timesheet_records(classified: DataFrame) -> DataFrame:
+    """Clock records of classified lines; headers, empty and malformed lines are left out."""
+    records = classified.filter(F.col("kind") == "record")
     f = F.col("fields")
     return records.select(
         "file",
@@ -97,9 +107,9 @@ def timesheet_file_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def employee_file_scan(lines: DataFrame) -> DataFrame:
-    """Roster rows decoded from export lines; dates stay text for the typing step."""
-    records = classify_employee_lines(lines).filter(F.col("kind") == "record")
+def employee_records(classified: DataFrame) -> DataFrame:
+    """Roster rows of classified lines; dates stay text for the typing step."""
+    records = classified.filter(F.col("kind") == "record")
     f = F.col("fields")
     return records.select(
         "file",
@@ -112,14 +122,28 @@ def employee_file_scan(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines that are neither records, headers nor empty, with the reason."""
+    return classified.filter(F.col("kind") == "malformed").select("file", "line_no", "line", "reason")
+
+
+def timesheet_file_scan(lines: DataFrame) -> DataFrame:
+    """Clock records decoded from export lines."""
+    return timesheet_records(classify_timesheet_lines(lines))
+
+
+def employee_file_scan(lines: DataFrame) -> DataFrame:
+    """Roster rows decoded from export lines."""
+    return employee_records(classify_employee_lines(lines))
+
+
 def _all_classified(timesheet_lines: DataFrame, employee_lines: DataFrame) -> DataFrame:
     return classify_timesheet_lines(timesheet_lines).unionByName(classify_employee_lines(employee_lines))
 
 
 def malformed_line_quarantine(timesheet_lines: DataFrame, employee_lines: DataFrame) -> DataFrame:
-    """Export lines that are neither records, headers nor empty, with the reason."""
-    classified = _all_classified(timesheet_lines, employee_lines)
-    return classified.filter(F.col("kind") == "malformed").select("file", "line_no", "line", "reason")
+    """The malformed lines of both kinds of export files."""
+    return malformed_lines(_all_classified(timesheet_lines, employee_lines))
 
 
 def file_header_check(timesheet_lines: DataFrame, employee_lines: DataFrame) -> DataFrame:

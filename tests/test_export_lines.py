@@ -134,6 +134,24 @@ def test_read_export_files_from_disk(spark, tmp_path):
     assert export_files.timesheet_file_scan(lines).count() == 4
 
 
+def test_large_files_are_read_in_blocks(spark, tmp_path):
+    bodies = {"a.csv": "".join(f"{i},x\r\n" for i in range(500)), "b.csv": "\n\nlast\n\nline", "c.csv": "one\n" * 90}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, newline="")
+    expected = {
+        (name, i, line) for name, body in bodies.items() for i, line in enumerate(body.removesuffix("\n").split("\n"), 1)
+    }
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        lines = export_files.read_export_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 20
+        got = [tuple(r) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def _decoded_fields(line):
     text = line[:-1] if line.endswith("\r") else line
     fields = next(csv.reader([text], strict=True))

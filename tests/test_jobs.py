@@ -50,9 +50,10 @@ def test_header_only_exports_stop_before_writing(spark, tmp_path):
 
 def test_upsert_from_exports_quarantines_and_merges(spark, tmp_path):
     target, quarantine = str(tmp_path / "rates"), str(tmp_path / "quarantine")
-    jobs.upsert_from_exports(
-        spark, lines(spark, EMPLOYEE_LINES, "e.csv"), lines(spark, TIMESHEET_LINES, "t.csv"), target, quarantine
-    )
+    for _ in range(2):  # a rerun changes neither the rates nor the quarantine
+        jobs.upsert_from_exports(
+            spark, lines(spark, EMPLOYEE_LINES, "e.csv"), lines(spark, TIMESHEET_LINES, "t.csv"), target, quarantine
+        )
     got = [(r.year, r.month, r.branch_id, str(r.salary_per_hour)) for r in published.read_table(spark, target).collect()]
     assert got == [(2020, 1, 10, "484848.4848")]  # 8,000,000 over 9 h + 7.5 h
     bad = spark.read.parquet(quarantine).collect()

@@ -1,8 +1,9 @@
 """Streaming jobs: late rows revise months, restarts neither skip nor repeat rows."""
 
 import datetime
+from decimal import Decimal
 
-from labourcost.operators import rates, roster, shifts
+from labourcost.operators import rates, revisions, roster, shifts
 from labourcost.streaming import clock_stream
 from tests import fixtures as fx
 
@@ -73,3 +74,33 @@ def test_alerts_are_emitted_once_across_restarts(spark, tmp_path):
     all_rows = rows + rows[10:12]
     expected = _sorted(shifts.invalid_shifts(fx.timesheets_df(spark, all_rows)).collect())
     assert _sorted(clock_stream.read_alerts(spark, sink).collect()) == expected
+
+
+def test_late_records_revise_closed_months(spark, tmp_path):
+    source, ckpt, log = (str(tmp_path / n) for n in ("source", "ckpt", "log"))
+
+    def record(number, employee, checkout, *loaded, month=2):
+        work_day = datetime.date(2020, month, 3)
+        return number, employee, work_day, "08:00:00", checkout, datetime.datetime(2020, *loaded)
+
+    in_time = [
+        record(1, 1, "16:00:00", 2, 4),
+        record(2, 2, "16:00:00", 3, 1, 23, 59),  # the last minute before February closes: 14,000,000 over 16 h
+    ]
+    late = [
+        record(3, 1, "16:00:00", 3, 2),  # 14,000,000 over 24 h
+        record(4, 2, "", 3, 10),  # withdraws employee 2: 8,000,000 over 16 h
+        record(5, 5, "16:00:00", 3, 12),  # branch 20 gains a rate
+        record(6, 5, "", 3, 15),  # and loses it
+        record(7, 99, "16:00:00", 3, 20),  # not on the roster
+        record(8, 99, "16:00:00", 3, 4, month=3),
+    ]
+    for part in (in_time, late):
+        _arrive(spark, part, source)
+        stream = clock_stream.read_clock_stream(spark, source, max_files_per_trigger=1)
+        clock_stream.start_arrival_log(stream, log, ckpt).awaitTermination()
+    revised = revisions.late_month_revisions(clock_stream.read_arrival_log(spark, log), fx.employees_df(spark))
+    assert sorted(tuple(r) for r in revised.collect()) == [
+        (2020, 2, 4, Decimal("291666.6667"), Decimal("375000.0000"), datetime.date(2020, 3, 15)),
+        (2020, 3, 0, None, None, None),
+    ]
