@@ -1,11 +1,15 @@
 """Dropping lines that repeat, exactly or nearly, across all documents.
 
 Lines are compared in lower case by their letters, so dates, numbers and
-punctuation do not tell them apart.  Each different line gets a SimHash of 60
-bits, cut into four blocks; lines that agree in any two blocks are candidates,
-which includes all that differ in at most two bits.  Candidates are linked if
-they are similar by word-wise edit distance, and of all lines that are connected
-one occurrence is kept.
+punctuation do not tell them apart.  Two lines are linked if they are similar by
+word-wise edit distance, and of all lines that are connected one occurrence is
+kept.
+
+No similar pair is missed.  An edit changes at most two of a line's pairs of
+neighbouring words.  With all word pairs in one fixed order, two lines within d
+edits therefore share one of the first 2 d + 1 of each, and lines that share one
+are candidates.  The order puts pairs that begin with a long word first, as few
+lines have them in common.
 
 In a set of candidates every line is first compared with one of them.  Only
 lines that this leaves unconnected are compared with each other, so the many
@@ -14,40 +18,15 @@ variants of one template do not produce all of their pairs.
 Everything is a Spark expression or aggregation.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourcost.llm.components import connected_components
 from labourcost.llm.stored import stored
-from labourcost.operators.joins import join_dimension
-
-BITS, BLOCK = 60, 15
-LANE = 30
-ONES = 1 | 1 << LANE
-PAIRS = [(a, b) for b in range(BITS // BLOCK) for a in range(b)]
-
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """``print``, the SimHash of the words of ``letters``, for each ``doc_id``, ``line_no`` and ``line_key``.
-
-    Each different word votes once; else the few most frequent words of a language
-    would make all its long lines alike.
-
-    Bits k and k + 30 of all word hashes are counted in the two halves of one sum.
-    A half whose count exceeds half of the words carries into the half's last bit.
-    """
-    keys = ["doc_id", "line_no", "line_key"]
-    words = lines.select(*keys, F.explode(F.array_distinct(F.split("letters", " "))).alias("word"))
-    words = words.select(*keys, F.xxhash64("word").alias("h"))
-    votes = [F.sum(F.shiftright("h", k).bitwiseAND(F.lit(ONES))).alias(f"v{k}") for k in range(LANE)]
-    bias = (F.lit((1 << LANE - 1) - 1) - F.floor(F.col("n") / 2)).cast("bigint") * F.lit(ONES)
-    bits = [
-        F.shiftleft(F.shiftright(F.col(f"v{k}") + bias, LANE - 1).bitwiseAND(F.lit(ONES)), k) for k in range(LANE)
-    ]
-    counted = words.groupBy(*keys).agg(F.count("*").alias("n"), *votes)
-    return counted.select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("print"))
+LONGEST = 15
+FEW = 8
+MARKS = 120
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -59,46 +38,98 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _signs() -> Column:
-    """``letters`` with one character for each word, so that an edit distance counts words."""
-    codes = F.transform(F.split("letters", " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x1000))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    """``letters`` with one character for each word, so that an edit distance counts words.
+
+    Characters are numbered from 0x10000 by falling length of the word, then by its hash.
+    """
+
+    def code(word: Column) -> Column:
+        short = F.lit(LONGEST) - F.least(F.length(word), F.lit(LONGEST))
+        return F.lpad(F.hex(F.lit(0x10000) + short * 0x10000 + F.pmod(F.xxhash64(word), F.lit(0x10000))), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(F.split("letters", " "), code), "")), "UTF-32")
+
+
+def _marks() -> list[Column]:
+    """``low`` and ``high``, 120 bits of which every word of ``signs`` flips one; ``words``, how many there are."""
+
+    def flipped(first: int, last: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            at = F.pmod(F.hash(word), F.lit(MARKS))
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), at - first)
+            return F.when(at.between(first, last), bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(F.split("signs", ""), F.lit(0).cast("bigint"), flip)
+
+    half = MARKS // 2
+    return [flipped(0, half - 1).alias("low"), flipped(half, MARKS - 1).alias("high"), F.length("signs").alias("words")]
+
+
+def _most_edits(words: Column, least: float) -> Column:
+    return F.floor(words * F.lit(1 - least) + 1e-9).cast("int")
+
+
+def _may_be_similar(least: float) -> Column:
+    """False only for lines ``a`` and ``b`` whose lengths or marks differ by more than the edits allowed can change."""
+    most = _most_edits(F.greatest("words_a", "words_b"), least)
+    flips = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    return (F.abs(F.col("words_a") - F.col("words_b")) <= most) & (flips <= most * 2)
+
+
+def _files(least: float) -> Column:
+    """Keys of which any two similar lines have one in common, from ``signs``.
+
+    Below a similarity of 0.7 short lines may share no pair of neighbours, so there
+    single words are the keys; each edit changes one of them.
+    """
+    words = F.split("signs", "")
+    edits = F.floor(F.length("signs") * F.lit((1 - least) / least) + 1e-9).cast("int")
+    if least < 0.7:
+        parts, first = words, edits + 1
+    else:
+        pairs = F.length("signs") - 1
+        parts = F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat(a, b))
+        first = edits * 2 + 1
+    return F.when(edits > 0, F.slice(F.sort_array(F.array_distinct(parts)), 1, first))
 
 
 def _similar(a: str, b: str, least: float) -> Column:
     """Whether at least this share of the longer line's words stays under the edits that turn one into the other."""
-    most = F.floor(F.greatest(F.length(a), F.length(b)) * F.lit(1 - least) + 1e-9).cast("int")
+    most = _most_edits(F.greatest(F.length(a), F.length(b)), least)
     near = F.abs(F.length(a) - F.length(b)) <= most
     return near & (F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0)
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """Groups (``node``, ``component``) of different lines that are similar; ``lines`` has one row per ``line_key``."""
-    block = [F.shiftright("print", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(BITS // BLOCK)]
-    keys = F.array(
-        *[F.lit(i << 2 * BLOCK) + block[a] * F.lit(1 << BLOCK) + block[b] for i, (a, b) in enumerate(PAIRS)]
-    )
-    filed = lines.select("line_key", "doc_id", "line_no", F.explode(keys).alias("file"))
+def similar_lines(docs: DataFrame, least: float) -> DataFrame:
+    """Groups (``node``, ``component``) of the different lines of ``docs`` that are similar, by ``line_key``."""
+    signs = _lines(docs).select(F.xxhash64("letters").alias("line_key"), _signs().alias("signs"))
+    signs = stored(signs.dropDuplicates(["line_key"]), "line-signs")
+    first, second = signs.toDF("a", "signs_a"), signs.toDF("b", "signs_b")
+    filed = signs.select("line_key", F.explode(_files(least)).alias("part"))
+    filed = filed.select("line_key", F.xxhash64("part").alias("file"))
     together = Window.partitionBy("file")
     filed = filed.select("*", F.count("*").over(together).alias("n"), F.min("line_key").over(together).alias("leader"))
     filed = stored(filed.where("n > 1"), "filed-lines")
-    wanted = stored(filed.select("line_key", "doc_id", "line_no").distinct(), "candidate-lines")
-    texts = join_dimension(docs, wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    signs = _lines(texts).join(wanted, ["doc_id", "line_no"]).select("line_key", _signs().alias("signs"))
-    signs = stored(signs.dropDuplicates(["line_key"]), "candidate-texts")
-    first, second = signs.toDF("a", "signs_a"), signs.toDF("b", "signs_b")
+    marked = stored(signs.select("line_key", *_marks()), "marked-lines")
+
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        return lines.toDF(*[c if c == "file" else f"{c}_{name}" for c in lines.columns])
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a <> b").distinct().join(first, "a").join(second, "b")
+        pairs = pairs.select(F.col("line_key_a").alias("a"), F.col("line_key_b").alias("b")).distinct()
+        pairs = pairs.join(first, "a").join(second, "b")
         return stored(pairs.where(_similar("signs_a", "signs_b", least)).select("a", "b"), "similar-lines")
 
-    tied = verified(filed.select(F.col("line_key").alias("a"), F.col("leader").alias("b")))
+    led = filed.where(F.col("n") > FEW).where("line_key <> leader").select("line_key", "leader").distinct()
+    led = led.toDF("line_key_a", "line_key_b").join(side(marked, "a"), "line_key_a").join(side(marked, "b"), "line_key_b")
+    tied = verified(led.where(_may_be_similar(least)))
     families = connected_components(tied)
-    left = filed.join(families, F.col("line_key") == F.col("node"), "left").select(
-        "file", "line_key", F.coalesce("component", "line_key").alias("family")
-    )
+    left = filed.select("file", "line_key").join(marked, "line_key")
+    left = left.join(families, F.col("line_key") == F.col("node"), "left")
+    left = left.withColumn("family", F.coalesce("component", "line_key")).drop("node", "component")
     left = stored(left, "unconnected-lines")
-    pairs = left.toDF("file", "a", "family_a").join(left.toDF("file", "b", "family_b"), "file")
-    more = verified(pairs.where("a < b and family_a <> family_b").select("a", "b"))
+    pairs = side(left, "a").join(side(left, "b"), "file")
+    more = verified(pairs.where("line_key_a < line_key_b and family_a <> family_b").where(_may_be_similar(least)))
     return connected_components(tied.union(more))
 
 
@@ -112,13 +143,12 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rows with a NULL ``doc_id`` are left as they are.
     """
     docs = docs.select("doc_id", "text")
-    lines = _lines(docs.where("doc_id is not null")).withColumn("line_key", F.xxhash64("letters"))
-    lines = stored(simhashes(lines), "lines")
-    different = lines.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("print").alias("print"), F.count("*").alias("n")
-    )
-    different = stored(different.select("line_key", "first.*", "print", "n"), "different-lines")
-    groups = similar_lines(docs, different, least)
+    known = docs.where("doc_id is not null")
+    lines = _lines(known).select("doc_id", "line_no", F.xxhash64("letters").alias("line_key")).distinct()
+    lines = stored(lines, "lines")
+    different = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
+    different = stored(different.select("line_key", "first.*", "n"), "different-lines")
+    groups = similar_lines(known, least)
     grouped = different.join(groups, F.col("line_key") == F.col("node"), "left").where("n > 1 or component is not null")
     grouped = grouped.select("line_key", "doc_id", "line_no", F.coalesce("component", "line_key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))

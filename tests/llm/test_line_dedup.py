@@ -1,3 +1,5 @@
+import random
+
 from labourcost.llm.line_dedup import drop_repeated_lines
 from tests.llm.rows import documents, empty, prose
 
@@ -35,3 +37,23 @@ def test_different_lines_stay(spark):
     texts = [prose(i, 30) for i in range(60)]
     assert sum(r.dropped_lines for r in drop_repeated_lines(documents(spark, texts)).collect()) == 0
     assert drop_repeated_lines(empty(spark)).count() == 0
+
+
+def test_every_similar_line_is_found(spark):
+    """Lines of 5 to 50 words, each with a copy in which as many words changed as may change."""
+    draw, lines = random.Random(5), []
+    for n in [*range(5, 51)] * 4:
+        words = prose(draw.randrange(1 << 30), n).split()
+        changed = set(draw.sample(range(n), n // 5))
+        lines += [" ".join(words), " ".join("other" if i in changed else w for i, w in enumerate(words))]
+    rows = drop_repeated_lines(documents(spark, lines)).collect()
+    assert {r.doc_id for r in rows if r.dropped_lines} == set(range(1, len(lines), 2))
+
+
+def test_moved_words_and_low_similarities_are_found(spark):
+    words = prose(8, 20).split()
+    shifted = ["new", "start", *words[:9], *words[10:]]
+    rows = drop_repeated_lines(documents(spark, [" ".join(words), " ".join(shifted)])).collect()
+    assert sorted(r.dropped_lines for r in rows) == [0, 1]
+    rows = drop_repeated_lines(documents(spark, ["one two three four", "one other three some"]), 0.5).collect()
+    assert sorted(r.dropped_lines for r in rows) == [0, 1]
