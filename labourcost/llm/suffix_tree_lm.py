@@ -8,18 +8,19 @@ likelier it makes the texts.  Every distribution is smoothed with the shorter
 context's; without context it is the plain count plus one.  A word is scored in
 the longest state that fits.
 
-Only words that make up at least 1 in 50,000 tokens can be in a context.  The count
-from which a sequence is told apart rises more slowly than the corpus, so more text
-gives a larger tree: up to 1 million sequences of a length from 15 million tokens,
-10 million from 150 billion.  That still fits each task.  Longer sequences are
-counted only where both of their shorter parts are frequent.
-
-Counts of single words have no such bound.  The 1,000,000 at most that make up a
-millionth of all tokens go to the tasks; occurrences of all others are joined by
-key, and none of those keys is frequent enough to crowd a task.
+Any word can be in a context, and every sequence that occurs twice or more is told
+apart, however large the corpus is; only the test above decides which contexts stay.
+The tree lies in tables.  There each sequence of words has a weight, such that the
+weights of all sequences in a text add up to what contexts change in its score.
+
+Words and sequences that make up a millionth of all tokens, at most 1,000,000 of a
+length, go to the tasks; occurrences of all others are joined by key, and none of
+those keys is frequent enough to crowd a task.  Tasks also get a bitmap of fixed size
+that rules out most keys without an entry in the table; it never rules out others.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,9 @@ from labourcost.llm.stored import stored
 from labourcost.llm.words import words
 
 DEPTH = 3
-CONTEXT_SHARE = 2e-5
 FREQUENT_SHARE = 1e-6
-SEQUENCE_RATE, SEQUENCE_POWER = 6e-5, 0.75
+LEAST_COUNT = 2
+SLOT_BITS = 27
 GAIN = 10.0
 SMOOTHING = 1.0
 WORDS_AT_ONCE = 300_000
@@ -73,19 +74,44 @@ def _counted(counts: dict[bytes, int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["word", "count"])
 
 
-def sequences(ids: np.ndarray, length: int) -> np.ndarray:
-    """For each symbol, the number made of the last ``length`` ones, the latest lowest, 16 bits each.
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of sequences, from the keys of all their words but the last and of all but the first."""
+    key = first * np.uint64(0x9E3779B97F4A7C15) + last
+    key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ key >> np.uint64(29)
 
-    0 where a symbol is not a frequent word or the text has not begun; texts are
-    separated by zeros in ``ids``.
+
+def sequences(keys: np.ndarray, places: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the sequences of 1 to ``most`` words that end at each symbol, and where they lie in one text.
+
+    ``places`` are the symbols' numbers in their texts, from 0.
     """
-    whole, known = ids.astype(np.uint64), ids > 0
-    for k in range(1, length):
-        older = np.zeros_like(whole)
-        older[k:] = ids[:-k]
-        known = known & (older > 0)
-        whole = whole | older << np.uint64(16 * k)
-    return np.where(known, whole, np.uint64(0))
+    yield keys, places >= 0
+    for length in range(2, most + 1):
+        longer = np.zeros_like(keys)
+        longer[1:] = _joined(keys[:-1], keys[1:])
+        keys = longer
+        yield keys, places >= length - 1
+
+
+class Slots(NamedTuple):
+    """A bitmap of the keys in a table, by their upper bits."""
+
+    bits: np.ndarray
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        slot = keys >> np.uint64(64 - SLOT_BITS)
+        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def slots(table: DataFrame) -> Slots:
+    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS)
+    found = table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(0x7FFF)).alias("at"))
+    rows = found.groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow()
+    bits = np.zeros((1 << SLOT_BITS - 15, 1 << 12), np.uint8)
+    for part, found_bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        bits[part] = np.frombuffer(found_bits, np.uint8)
+    return Slots(bits.ravel())
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,119 +122,106 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-class States(NamedTuple):
-    """Contexts of one length with the log of the share they leave to shorter ones, and the log of how much
-    likelier they make their sequences than single words are."""
-
-    contexts: np.ndarray
-    rest: np.ndarray
-    sequences: np.ndarray
-    gains: np.ndarray
-
-
-class SuffixTree:
-    """States by length; ``counts`` holds the occurrences of frequent words by id, ``tokens`` of all."""
-
-    def __init__(self, counts: np.ndarray, tokens: int, symbols: int):
-        self.single = np.log((counts + 1) / (tokens + symbols + 1))
-        self.known = [(np.arange(1, len(counts), dtype=np.uint64), counts[1:])]
-        self.levels: list[States] = []
-
-    def add(self, found: np.ndarray, counts: np.ndarray) -> None:
-        """Learn the contexts one word longer than before from the sorted sequences and their counts."""
-        length = len(self.known)
-        shorter = self.gains([found & np.uint64((1 << 16 * k) - 1) for k in range(1, length + 1)])
-        contexts, at = np.unique(found >> np.uint64(16), return_inverse=True)
-        place, _ = _find(self.known[-1][0], contexts)
-        total = np.maximum(self.known[-1][1][place], np.bincount(at, counts, len(contexts)))
-        left = total - np.bincount(at, counts, len(contexts)) + SMOOTHING
-        rest = np.log(left / (total + SMOOTHING))
-        before = shorter + self.single[(found & np.uint64(0xFFFF)).astype(np.int64)]
-        gains = np.log((counts + left[at] * np.exp(before)) / (total[at] + SMOOTHING)) - before
-        useful = np.bincount(at, counts * gains, len(contexts)) + (left - SMOOTHING) * rest >= GAIN
-        inside = useful[at]
-        self.levels.append(States(contexts[useful], rest[useful], found[inside], (gains + shorter)[inside]))
-        self.known.append((found, counts))
-
-    def gains(self, ends: list[np.ndarray]) -> np.ndarray:
-        """Log of how much likelier the tree makes symbols than their counts alone.
-
-        ``ends[k]`` are the symbols' sequences of k + 1 words, 0 where unknown.
-        """
-        gain = np.zeros(len(ends[0]))
-        for states, end in zip(self.levels, ends[1:], strict=False):
-            gain = self._step(states, end >> np.uint64(16), end, gain)
-        return gain
-
-    @staticmethod
-    def _step(states: States, contexts: np.ndarray, ends: np.ndarray, gain: np.ndarray) -> np.ndarray:
-        if not len(states.contexts):
-            return gain
-        state, fits = _find(states.contexts, contexts)
-        at, seen = _find(states.sequences, ends)
-        return np.where(fits, np.where(seen, states.gains[at], states.rest[state] + gain), gain)
-
-    def score(self, ids: np.ndarray) -> np.ndarray:
-        """``gains`` for each symbol of texts separated by zeros, words outside the tree included."""
-        gain = np.zeros(len(ids))
-        for k, states in enumerate(self.levels, 1):
-            context = np.zeros(len(ids), np.uint64)
-            context[1:] = sequences(ids, k)[:-1]
-            gain = self._step(states, context, np.where(ids > 0, context << np.uint64(16) | ids, np.uint64(0)), gain)
-        return gain
-
-
-def count_sequences(texts: DataFrame, known: np.ndarray, length: int) -> DataFrame:
-    """How often sequences of ``length`` frequent words occur whose parts one word shorter are ``known``."""
+def count_sequences(texts: DataFrame, words_by_id: np.ndarray, known: Slots, length: int) -> DataFrame:
+    """``key`` and ``count`` of the sequences of ``length`` words that occur often enough, with the keys
+    ``context`` (all words but the last) and ``shorter`` (all but the first).
+
+    ``known`` has the sequences one word shorter that occur often enough.
+    """
 
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        ids = np.concatenate(parts)
-        parts_known = _find(known, sequences(ids, length - 1))[1]
-        parts_known[1:] &= parts_known[:-1].copy()
-        found, counts = np.unique(sequences(ids, length)[parts_known], return_counts=True)
-        inside = found > 0
-        columns = [pa.array(found[inside].view(np.int64)), pa.array(counts[inside])]
-        return pa.RecordBatch.from_arrays(columns, names=["sequence", "count"])
+        keys, places = np.concatenate(parts), np.concatenate([np.arange(len(part)) for part in parts])
+        *_, (shorter, _), (found, inside) = sequences(keys, places, length)
+        often = known.may_have(shorter)
+        inside = inside & often
+        inside[1:] &= often[:-1]
+        at = np.flatnonzero(inside)
+        _, first, counts = np.unique(found[at], return_index=True, return_counts=True)
+        at = at[first]
+        columns = [pa.array(shorter[at - 1].view(np.int64)), pa.array(shorter[at].view(np.int64)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["context", "shorter", "count"])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for part in parts:
-            for ids in part.column(0):
-                waiting += [np.frombuffer(ids.as_py(), "<u2"), np.zeros(1, "<u2")]
-                size += len(waiting[-2])
+            for ids, rare in zip(part.column(0), part.column(1), strict=True):
+                waiting.append(text_keys(words_by_id, ids, rare))
+                size += len(waiting[-1])
                 if size >= SYMBOLS_AT_ONCE:
                     yield counted(waiting)
                     waiting, size = [], 0
         if waiting:
             yield counted(waiting)
 
-    seen = texts.where("learned").select("ids").mapInArrow(batches, "sequence bigint, count bigint")
-    return seen.groupBy("sequence").agg(F.sum("count").alias("count"))
+    def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            context, shorter = (part.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            key = pa.array(_joined(context, shorter).view(np.int64))
+            yield pa.RecordBatch.from_arrays([key, *part.columns], names=["key", "context", "shorter", "count"])
+
+    seen = texts.where("learned").select("ids", "rare")
+    seen = seen.mapInArrow(batches, "context bigint, shorter bigint, count bigint")
+    seen = seen.groupBy("context", "shorter").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT)
+    return seen.mapInArrow(keyed, "key bigint, context bigint, shorter bigint, count bigint")
+
+
+def add_contexts(known: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Learn the contexts that ``found`` (see :func:`count_sequences`) has.
+
+    ``known`` has ``key``, ``count`` and ``log_p`` of sequences one word shorter, the
+    last being the log-probability of their last word after the others.  Returns the
+    same for ``found``, and the ``weight`` of each ``key`` with its ``count``.
+    """
+    totals = known.select(F.col("key").alias("context"), F.col("count").alias("total"))
+    contexts = found.groupBy("context").agg(F.sum("count").alias("told")).join(totals, "context")
+    contexts = contexts.select("context", "total", (F.col("total") - F.col("told") + SMOOTHING).alias("left"))
+    before = known.select(F.col("key").alias("shorter"), F.col("log_p").alias("before"))
+    share = (F.col("count") + F.col("left") * F.exp("before")) / (F.col("total") + SMOOTHING)
+    rest = F.log(F.col("left") / (F.col("total") + SMOOTHING))
+    told = found.join(before, "shorter").join(contexts, "context")
+    told = told.select("key", "context", "count", "before", F.log(share).alias("after"), "total", "left", rest.alias("rest"))
+    told = stored(told, "sequences")
+    gain = F.sum(F.col("count") * (F.col("after") - F.col("before"))) + F.max((F.col("left") - SMOOTHING) * F.col("rest"))
+    states = told.groupBy("context").agg(gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
+    states = stored(states.where(F.col("gain") >= GAIN).select("context", "total", "rest"), "states")
+    told = told.join(states.select("context", F.lit(True).alias("kept")), "context", "left")
+    log_p = F.when(F.col("kept"), F.col("after")).otherwise(F.col("before"))
+    weights = told.where("kept").select("key", "count", (F.col("after") - F.col("before") - F.col("rest")).alias("weight"))
+    weights = weights.union(states.select("context", "total", "rest"))
+    return told.select("key", "count", log_p.alias("log_p")), weights
 
 
 def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
+def text_keys(words_by_id: np.ndarray, ids: pa.Scalar, rare: pa.Scalar) -> np.ndarray:
+    """Keys of a text's words; those without an id are in ``rare``."""
+    at = np.frombuffer(ids.as_py(), "<u4")
+    keys = words_by_id[at]
+    keys[at == 0] = rare.values.to_numpy().view(np.uint64)
+    return keys
+
+
 class Vocabulary(NamedTuple):
-    """Frequent words by id from 1; the first ``in_contexts`` of them can be in contexts.  ``counts[0]`` is 0."""
+    """Frequent words by id from 1, with their counts and keys by id.  ``counts[0]`` is 0."""
 
     ids: dict[bytes, int]
     counts: np.ndarray
-    in_contexts: int
+    keys: np.ndarray
 
 
 def frequent_words(vocabulary: DataFrame, tokens: int) -> Vocabulary:
     often = F.col("count") >= F.lit(max(1.0, tokens * FREQUENT_SHARE))
     rows = vocabulary.where(often | (F.col("word") == F.lit(END))).select("word", "count").toArrow()
-    found = sorted(zip(rows["word"].to_pylist(), rows["count"].to_pylist(), strict=True), key=lambda r: (r[0] != END, -r[1], r[0]))
+    found = sorted(zip(rows["word"].to_pylist(), rows["count"].to_pylist(), strict=True), key=lambda r: (-r[1], r[0]))
     counts = np.array([0, *(n for _, n in found)], np.int64)
-    shared = int((counts >= max(2.0, tokens * CONTEXT_SHARE)).sum())
-    return Vocabulary({word: i for i, (word, _) in enumerate(found, 1)}, counts, min(shared, (1 << 16) - 1))
+    keys = np.array([0, *(word_key(word) for word, _ in found)], np.int64).view(np.uint64)
+    return Vocabulary({word: i for i, (word, _) in enumerate(found, 1)}, counts, keys)
 
 
 def numbered_texts(docs: DataFrame, learned_from: Column, frequent: Vocabulary) -> DataFrame:
-    """Texts as ids of words that contexts can hold, with sums over frequent words and keys of all others."""
+    """Texts as ids of frequent words, with sums over these and keys of all others."""
     names = ["row", "doc_id", "learned", "n_tokens", "n_known", "log_counts", "ids", "rare"]
     kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64())]
 
@@ -220,7 +233,7 @@ def numbered_texts(docs: DataFrame, learned_from: Column, frequent: Vocabulary)
                 found = [*words(text.as_py()), END]
                 at = np.array([frequent.ids.get(word, 0) for word in found])
                 seen = frequent.counts[at]
-                ids = np.where(at <= frequent.in_contexts, at, 0).astype("<u2").tobytes()
+                ids = at.astype("<u4").tobytes()
                 rare = [word_key(found[i]) for i in np.flatnonzero(at == 0)]
                 rows.append((number, doc_id, learned, len(found), int((seen > 0).sum()), np.log10(seen + 1).sum(), ids, rare))
                 number += 1
@@ -238,30 +251,59 @@ def numbered_texts(docs: DataFrame, learned_from: Column, frequent: Vocabulary)
     return texts.mapInArrow(batches, schema)
 
 
-def learn(texts: DataFrame, frequent: Vocabulary, tokens: int, symbols: int) -> SuffixTree:
-    """Grow the tree by one word of context after the other."""
-    tree = SuffixTree(frequent.counts[: frequent.in_contexts + 1], tokens, symbols)
-    least = F.lit(max(2.0, SEQUENCE_RATE * tokens**SEQUENCE_POWER))
-    for length in range(2, DEPTH + 2):
-        counted = count_sequences(texts, tree.known[-1][0], length).where(F.col("count") >= least).toArrow()
-        found = counted["sequence"].to_numpy().view(np.uint64)
-        if not len(found):
-            break
-        order = np.argsort(found)
-        tree.add(found[order], counted["count"].to_numpy()[order])
-    tree.known = []
-    return tree
-
+def learn(texts: DataFrame, frequent: Vocabulary, known: DataFrame) -> DataFrame:
+    """Weights (``key``, ``count``, ``weight``) of the tree, grown by one word of context after the other.
 
-def context_gains(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``texts`` with ``gain``, log10 of how much likelier contexts make each text."""
+    ``known`` has ``key``, ``count`` and ``log_p`` of single words.
+    """
+    known = stored(known, "known-sequences")
+    weights = []
+    for length in range(2, DEPTH + 2):
+        often = slots(known.where(F.col("count") >= LEAST_COUNT))
+        found = stored(count_sequences(texts, frequent.keys, often, length), "counted-sequences")
+        known, added = add_contexts(known, found)
+        known = stored(known, "known-sequences")
+        weights.append(added)
+    every = reduce(DataFrame.union, weights)
+    return stored(every.groupBy("key").agg(F.max("count").alias("count"), F.sum("weight").alias("weight")), "weights")
+
+
+def context_gains(texts: DataFrame, frequent: Vocabulary, weights: DataFrame, tokens: int) -> DataFrame:
+    """``row`` and ``gain``, parts of the log10 of how much likelier contexts make each text."""
+    often = F.col("count") >= F.lit(tokens * FREQUENT_SHARE)
+    heavy = weights.where(often).select("key", "weight").toArrow()
+    keys, values = heavy["key"].to_numpy().view(np.uint64), heavy["weight"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    light = weights.where(~often).select("key", "weight")
+    others = slots(light)
+    words_by_id = frequent.keys
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            gains = [tree.score(np.frombuffer(ids.as_py(), "<u2")).sum() / np.log(10) for ids in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(gains, pa.float64())], names=["_row", "gain"])
-
-    return texts.select("row", "ids").mapInArrow(batches, "_row bigint, gain double")
+            texts = [text_keys(words_by_id, i, r) for i, r in zip(part.column(1), part.column(2), strict=True)]
+            sizes = [len(text) for text in texts]
+            text = np.repeat(np.arange(len(texts)), sizes)
+            places = np.concatenate([np.arange(n) for n in sizes])
+            gains, joined = np.zeros(len(texts)), []
+            for found, inside in sequences(np.concatenate(texts), places, DEPTH + 1):
+                at, here = _find(keys, found)
+                here &= inside
+                gains += np.bincount(text[here], values[at[here]], len(texts))
+                there = inside & ~here & others.may_have(found)
+                joined.append((text[there], found[there]))
+            row = part.column(0).to_numpy()
+            rows = np.concatenate([row, *(row[t] for t, _ in joined)])
+            lookup = np.concatenate([np.zeros(len(row), np.uint64), *(k for _, k in joined)]).view(np.int64)
+            none = np.arange(len(rows)) < len(row)
+            sums = np.concatenate([gains, np.zeros(len(rows) - len(row))])
+            columns = [pa.array(rows), pa.array(lookup, mask=none), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "gain"])
+
+    found = stored(texts.select("row", "ids", "rare").mapInArrow(batches, "row bigint, key bigint, gain double"), "gains")
+    summed = found.where("key is null").select("row", "gain")
+    looked_up = found.where("key is not null").select("row", "key").join(light, "key").select("row", "weight")
+    return summed.union(looked_up).select("row", (F.col("gain") / float(np.log(10))).alias("gain"))
 
 
 def score_texts(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -278,7 +320,6 @@ def score_texts(docs: DataFrame, learned_from: Column) -> DataFrame:
     tokens, symbols = totals.first()
     frequent = frequent_words(vocabulary, tokens)
     texts = stored(numbered_texts(docs, learned_from, frequent), "numbered-texts")
-    tree = learn(texts, frequent, tokens, symbols)
 
     def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -292,8 +333,10 @@ def score_texts(docs: DataFrame, learned_from: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("counts"), F.lit(0.0).alias("gain"))
     )
-    gains = context_gains(texts, tree).select(
-        F.col("_row").alias("row"), F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("counts"), "gain"
+    log_p = F.log((F.col("count") + 1) / F.lit(float(tokens + symbols + 1)))
+    weights = learn(texts, frequent, known.select("key", "count", log_p.alias("log_p")))
+    gains = context_gains(texts, frequent, weights, tokens).select(
+        "row", F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("counts"), "gain"
     )
     sums = rest.union(gains).groupBy(F.col("row").alias("_row")).agg(
         F.sum("known").alias("known"), F.sum("counts").alias("counts"), F.sum("gain").alias("gain")

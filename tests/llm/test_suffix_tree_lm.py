@@ -1,11 +1,10 @@
 from collections import Counter
-from math import log10
+from math import exp, log, log10
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labourcost.llm.suffix_tree_lm import SuffixTree, score_texts
+from labourcost.llm.suffix_tree_lm import add_contexts, score_texts
 from tests.llm.rows import documents, empty, prose
 
 
@@ -28,16 +27,27 @@ def test_context_helps_on_held_out_texts(spark):
     assert all(r.score > r.base_score + 10 for r in rows if r.doc_id % 5 == 0)
 
 
-def test_next_symbols_sum_to_one():
-    counts = np.array([0, 50, 30, 20])
-    tree = SuffixTree(counts, tokens=110, symbols=6)
-    pairs = np.array([1 << 16 | 2, 1 << 16 | 3, 2 << 16 | 1], np.uint64)
-    tree.add(pairs, np.array([25, 15, 28]))
-    others = 1 - np.exp(tree.single[1:]).sum()
+def test_next_symbols_sum_to_one(spark):
+    counts, tokens, symbols = {1: 50, 2: 30, 3: 20}, 110, 6
+    single = {word: log((n + 1) / (tokens + symbols + 1)) for word, n in counts.items()}
+    known = spark.createDataFrame([(w, n, single[w]) for w, n in counts.items()], "key bigint, count bigint, log_p double")
+    pairs = [(12, 1, 2, 25), (13, 1, 3, 15), (21, 2, 1, 28)]
+    found = spark.createDataFrame(pairs, "key bigint, context bigint, shorter bigint, count bigint")
+    weights = {r.key: r.weight for r in add_contexts(known, found)[1].collect()}
+    others = 1 - sum(exp(p) for p in single.values())
     for context in (1, 2):
-        gains = [tree.score(np.array([context, symbol], np.uint16))[1] for symbol in (1, 2, 3, 0)]
-        total = sum(np.exp(tree.single[s] + g) for s, g in zip((1, 2, 3), gains, strict=False)) + others * np.exp(gains[3])
-        assert total == pytest.approx(1)
+        after = [single[w] + weights[context] + weights.get(10 * context + w, 0) for w in counts]
+        assert sum(map(exp, after)) + others * exp(weights[context]) == pytest.approx(1)
+
+
+def test_contexts_count_however_large_the_rest_is(spark):
+    """Made-up texts of a small source, alone and beside 400,000 words of another."""
+    order = prose(1, 30).split()
+    small = [" ".join(order[(i + k) % 30] for k in range(30)) for i in range(7)]
+    large = [" ".join(f"w{(i * 7919 + k * k) % 5003}" for k in range(4000)) for i in range(100)]
+    for texts in (small, small + large):
+        rows = score_texts(documents(spark, texts), F.col("doc_id") != 0).collect()
+        assert next(r.score - r.base_score for r in rows if r.doc_id == 0) > 15
 
 
 def test_empty_table(spark):
