@@ -59,6 +59,7 @@ LEFT JOIN stayers s ON s.i = e.i AND s.branch_id IS NOT DISTINCT FROM e.branch_i
 STAGING_REPAIR_JOB = """WITH latest AS (
     SELECT DISTINCT timesheet_id, employee_id, date, checkin, checkout, loaded_at
     FROM timesheets
+    WHERE timesheet_id IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY timesheet_id ORDER BY loaded_at DESC NULLS LAST) = 1
 )
 SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY timesheet_id) = 1

@@ -107,14 +107,17 @@ def repair_staging(
     """Write staging tables without the traces of repeated loads to new folders.
 
     Each clock record stays once, as last loaded.  Where rows of its last load
-    differ, nothing tells which is right: they all go to the quarantine.  Roster
-    rows that are equal in every column stay once.  A repaired table is left
-    as it is by another repair.
+    differ, nothing tells which is right: they all go to the quarantine.  So do
+    all rows without a ``timesheet_id``, as nothing tells which of them belong
+    together.  Roster rows that are equal in every column stay once.  A repaired
+    table is left as it is by another repair.
     """
     work = fresh_dir(spark, "record-versions")
-    latest_versions(timesheets).write.parquet(work)
+    named = timesheets.where("timesheet_id is not null")
+    latest_versions(named).write.parquet(work)
     versions = spark.read.parquet(work)
-    undecided_records(timesheets, versions).write.parquet(quarantine_location)
+    unnamed = timesheets.where("timesheet_id is null")
+    undecided_records(named, versions).union(unnamed).write.parquet(quarantine_location)
     versions.where("decided").select(*[f.name for f in TIMESHEETS.fields]).write.parquet(timesheets_location)
     employees.distinct().write.parquet(employees_location)
 

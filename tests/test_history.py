@@ -71,3 +71,17 @@ def test_repair_keeps_the_last_version_and_sets_undecided_records_aside(spark, t
         assert sorted(map(tuple, timesheets.collect())) == [rows[1], rows[5]]
         assert roster.count() == 2
         assert aside.count() == (2 if run == "first" else 0)
+
+
+def test_repair_sets_all_records_without_an_id_aside(spark, tmp_path):
+    later = NOON + datetime.timedelta(days=1)
+    rows = [
+        (None, 7, DAY(2020, 1, 6), "08:00", "16:00", NOON),
+        (None, 8, DAY(2020, 1, 7), "09:00", "17:00", later),
+        (1, 7, DAY(2020, 1, 8), "08:00", "16:00", NOON),
+    ]
+    places = [str(tmp_path / name) for name in ("employees", "timesheets", "quarantine")]
+    jobs.repair_staging(spark, spark.createDataFrame([], EMPLOYEES), spark.createDataFrame(rows, TIMESHEETS), *places)
+    _, timesheets, aside = (spark.read.parquet(place) for place in places)
+    assert list(map(tuple, timesheets.collect())) == rows[2:]
+    assert sorted(map(tuple, aside.collect()), key=lambda r: r[1]) == rows[:2]
