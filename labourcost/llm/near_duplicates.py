@@ -143,12 +143,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     A NULL ``doc_id`` is never a group's name while its group has another.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    nodes = stored(distinct, "distinct-fingerprints")
-    groups = connected_components(linked_fingerprints(nodes.where("node is not null"), max_bits))
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    # The first document of a family is most often its original and makes the best leader.
+    ordered = distinct.orderBy(F.col("doc_id").asc_nulls_last())
+    nodes = stored(ordered.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-fingerprints")
+    groups = connected_components(linked_fingerprints(nodes, max_bits))
+    grouped = nodes.join(groups, "node")
+    names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    alone = nodes.join(groups, "node", "left_anti").select("fingerprint", F.col("doc_id").alias("component_id"))
+    named = grouped.join(names, "component").select("fingerprint", "component_id").union(alone)
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
