@@ -1,16 +1,18 @@
 """The corpus operators as queries over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourcost.llm.decontamination import find_benchmark_items
 from labourcost.llm.language_id import predict_language
+from labourcost.llm.license_scan import STATEMENTS, scan_licenses
 from labourcost.llm.line_dedup import drop_repeated_lines
 from labourcost.llm.mixing import cycled_weights, mix_report
 from labourcost.llm.near_duplicates import near_duplicate_groups
 from labourcost.llm.packing import pack_documents
 from labourcost.llm.quality_classifier import score_quality
 from labourcost.llm.quality_rules import judge_quality
+from labourcost.llm.source_divergence import source_divergence
 from labourcost.llm.stored import table
 from labourcost.llm.suffix_tree_lm import score_texts
 
@@ -75,3 +77,29 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language model score of every document; a seventh of them are held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(table(spark, data_dir, "documents"), ~held_out).select("*", held_out.alias("held_out"))
+
+
+def license_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements and all licences worded in every document, and the share of its words that word them."""
+    found = scan_licenses(table(spark, data_dir, "documents"))
+    places = F.filter(F.arrays_zip("templates", "labels", "starts"), lambda place: place["templates"] < len(STATEMENTS))
+    found = found.select("*", F.explode(F.array(places)).alias("stated"))
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("stated").cast("bigint").alias("n_base"),
+        F.array_min("stated.starts").alias("first_word"),
+        F.array_max("stated.starts").alias("last_word"),
+        listed("stated.labels").alias("base_labels"),
+        listed("labels").alias("labels"),
+        F.coalesce(F.try_divide("covered_words", "n_words"), F.lit(0.0)).alias("score"),
+    )
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(table(spark, data_dir, "documents"))
