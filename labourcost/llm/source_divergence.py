@@ -8,39 +8,125 @@ Words that a source lacks all have the same smoothed share, so only counts above
 are stored, summed and compared.  Shares are whole billionths and all sums exact.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourcost.llm.stored import stored
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-OTHER_THAN_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UNIT = 1_000_000_000
 MOST_WORDS = 2**31 - 1
+TERMS_AT_ONCE = 500_000
+ENTRIES_AT_ONCE = 4_000_000
 MARK = "\x00"
+# Bytes of words in lower case; all others become spaces.
+LETTER_BYTES = bytes(b if chr(b).isalpha() or b > 0x7F else 0x20 for b in bytes(range(256)).lower())
+
+
+def tokenised(docs: DataFrame) -> DataFrame:
+    """``source`` and ``terms`` of every text: its words in lower case, each behind its language and a mark.
+
+    A text without words has one empty term, which is in no vocabulary.
+    """
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            plain = [text.as_py().translate(LETTER_BYTES).strip() for text in part.column(0)]
+            terms = pc.ascii_split_whitespace(pa.array(plain, pa.binary()).cast(pa.string()))
+            marks = pa.array([lang + MARK for lang in part.column(1).to_pylist()], pa.string())
+            marked = pc.binary_join_element_wise(marks.take(pc.list_parent_indices(terms)), terms.flatten(), "")
+            terms = pa.ListArray.from_arrays(terms.offsets, marked)
+            yield pa.RecordBatch.from_arrays([part.column(2), terms], names=["source", "terms"])
+
+    texts = docs.select(F.col("text").cast("binary"), "lang", "source")
+    return texts.mapInArrow(batches, "source string, terms array<string>")
+
+
+def text_frequencies(docs: DataFrame) -> DataFrame:
+    """Every marked ``term`` and the number of ``texts`` that hold it."""
+
+    def counted(held: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, counts in held.items():
+            terms = pc.binary_join_element_wise(lang + MARK, pa.array(list(counts), pa.binary()).cast(pa.string()), "")
+            yield pa.RecordBatch.from_arrays([terms, pa.array(list(counts.values()), pa.int64())], names=["term", "texts"])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = {}
+        for part in parts:
+            for text, lang in zip(part.column(0), part.column(1).to_pylist(), strict=True):
+                held.setdefault(lang, Counter()).update(set(text.as_py().translate(LETTER_BYTES).split()))
+            if sum(map(len, held.values())) >= TERMS_AT_ONCE:
+                yield from counted(held)
+                held = {}
+        yield from counted(held)
+
+    texts = docs.select(F.col("text").cast("binary"), "lang")
+    return texts.mapInArrow(batches, "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+
+
+def vocabulary_examples(frequencies: DataFrame, enough: int) -> DataFrame:
+    """Few rows of ``terms`` to learn from: each term is in as many of them as texts hold it, but at most in ``enough``."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for seen in range(enough):
+                part = part.filter(pc.greater(part.column(1), seen))
+                if part.num_rows:
+                    terms = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0))
+                    yield pa.RecordBatch.from_arrays([terms], names=["terms"])
+
+    return frequencies.select("term", "texts").mapInArrow(batches, "terms array<string>")
+
+
+def vector_sums(vectors: DataFrame) -> DataFrame:
+    """``source``, ``at`` and ``count``: the sum of all vectors of a source, where it is above zero."""
+
+    def summed(names: dict[str, int], keys: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(place, np.concatenate(values), len(found)).astype(np.int64)
+        source = pa.array(list(names), pa.string()).take(pa.array(found >> 32))
+        at = pa.array((found & 0xFFFFFFFF).astype(np.int32))
+        return pa.RecordBatch.from_arrays([source, at, pa.array(counts)], names=["source", "at", "count"])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: dict[str, int] = {}
+        keys, values, size = [], [], 0
+        for part in parts:
+            numbers = np.array([names.setdefault(name, len(names)) for name in part.column(0).to_pylist()], np.int64)
+            entries = part.column(1)
+            keys.append(np.repeat(numbers, entries.value_lengths().to_numpy()) << 32 | entries.flatten().to_numpy())
+            values.append(part.column(2).flatten().to_numpy())
+            size += len(keys[-1])
+            if size >= ENTRIES_AT_ONCE:
+                yield summed(names, keys, values)
+                keys, values, size = [], [], 0
+        if size:
+            yield summed(names, keys, values)
+
+    parts = vectors.select("source", "vector.indices", "vector.values")
+    parts = parts.mapInArrow(batches, "source string, at int, count bigint")
+    return parts.groupBy("source", "at").agg(F.sum("count").alias("count"))
 
 
 def word_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``count`` of all words that at least ``min_docs`` texts of the language hold."""
-    terms = F.array_remove(F.split(F.translate("text", UPPER, LOWER), OTHER_THAN_LETTERS), "")
-    marked = F.transform(terms, lambda term: F.concat("lang", F.lit(MARK), term))
-    texts = docs.select("source", marked.alias("terms"))
+    spark = docs.sparkSession
     # The vectorizer refuses to learn an empty vocabulary; the empty term gives it one entry that no text has.
-    padding = docs.sparkSession.range(min_docs).select(F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
+    padding = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
+    examples = vocabulary_examples(text_frequencies(docs), min_docs).union(padding)
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=MOST_WORDS)
-    model = vectorizer.fit(texts.union(padding))
-    vectors = model.transform(texts).select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry"))
-    sums = entries.groupBy("source", F.col("entry.indices").alias("at")).agg(F.sum("entry.values").cast("bigint").alias("count"))
+    model = vectorizer.fit(examples)
+    sums = vector_sums(model.transform(tokenised(docs)).select("source", F.unwrap_udt("vector").alias("vector")))
     names = pa.table({"at": pa.array(range(len(model.vocabulary)), pa.int32()), "name": pa.array(model.vocabulary)})
     cut = F.length("name") - F.instr(F.reverse("name"), MARK)
-    vocabulary = docs.sparkSession.createDataFrame(names).select(
+    vocabulary = spark.createDataFrame(names).select(
         "at", F.substring("name", F.lit(1), cut).alias("lang"), F.substring("name", cut + 2, F.length("name")).alias("term")
     )
     return sums.join(vocabulary, "at").select("lang", "source", "term", "count")
@@ -81,22 +167,26 @@ def source_pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
         columns = [pa.array([lang] * len(at), pa.string()), names.take(pa.array(at)), names.take(pa.array(other)), pa.array(sums[at, other])]
         return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "item", "value"])
 
+    def add(sums: np.ndarray, absent: np.ndarray, held: list[list]) -> None:
+        """Add the differences in these words, less what sources differ by where both lack a word."""
+        share = np.tile(absent, (len(held), 1))
+        row = np.repeat(np.arange(len(held)), list(map(len, held)))
+        share[row, [place for word in held for place, _ in word]] = [value for word in held for _, value in word]
+        for i in range(len(absent)):
+            sums[i] += np.abs(share - share[:, [i]]).sum(axis=0) - len(held) * np.abs(absent - absent[i])
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for part in parts:
+            words: dict[str, list] = {}
             for lang, held in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                words.setdefault(lang, []).append([(places[lang][h["source"]], h["share"]) for h in held])
+            for lang, found in words.items():
                 absent = sources[lang].absent
-                if lang not in sums:
-                    sums[lang] = np.zeros((len(absent), len(absent)), np.int64)
-                share = absent.copy()
-                at = np.array([places[lang][h["source"]] for h in held])
-                share[at] = [h["share"] for h in held]
-                # Two sources that both lack the word differ as they do in every such word, which is added once at the end.
-                more = np.abs(share[at, None] - share) - np.abs(absent[at, None] - absent)
-                sums[lang][at] += more
-                lacking = np.ones(len(share), bool)
-                lacking[at] = False
-                sums[lang][np.ix_(lacking, at)] += more[:, lacking].T
+                total = sums.setdefault(lang, np.zeros((len(absent), len(absent)), np.int64))
+                at_once = max(1, ENTRIES_AT_ONCE // len(absent))
+                for start in range(0, len(found), at_once):
+                    add(total, absent, found[start : start + at_once])
         for lang, found in sums.items():
             yield table(lang, found)
 
