@@ -148,16 +148,17 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0
     The one document per source that is taken in part keeps its first words,
     with the white space between them.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
     _, plan = plan_mix(docs, weights, max_epochs, seed)
     plan = plan.select(F.col("source").alias("_s"), "_whole", "_cut", "_part")
-    rows = join_dimension(docs.select("*", _place(seed)), plan, F.col("source").eqNullSafe(F.col("_s")))
+    rows = docs.select(F.struct("*").alias("document"), _place(seed))
+    rows = join_dimension(rows, plan, F.col("document.source").eqNullSafe(F.col("_s")))
     full = F.col("_whole") + F.coalesce((F.col("_u") < F.col("_cut")).cast("int"), F.lit(0))
     at_cut = (F.col("_u") == F.col("_cut")) & (F.col("_part") > 0)
-    whole = rows.select(*columns, F.explode(F.array_repeat(F.lit(0), full.cast("int")))).drop("col")
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
+    whole = rows.select("document", F.explode(F.array_repeat(F.lit(0), full.cast("int")))).select("document.*")
+    text = F.col("document.text")
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
     count = F.round(F.col("_part") * (F.size(pieces) - leading)).cast("int")
     start = F.array_join(F.slice(pieces, 1, count + leading), "")
-    part = rows.where(at_cut & F.col("text").isNotNull()).where(count > 0)
-    return whole.union(part.select(*[start.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]))
+    part = rows.where(at_cut & text.isNotNull()).where(count > 0)
+    return whole.union(part.select(F.col("document").withField("text", start).alias("document")).select("document.*"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourcost.llm.quality_rules import measured
+from labourcost.llm.stored import stored
 
 SHRINKAGE = 0.1
 
@@ -106,16 +107,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, learned_from: Column) -> D
     """``doc_id`` and ``score``, the probability that a text's quality label is 1, of every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``label``; ``learned_from`` selects by ``doc_id``
-    the rows to learn from.  NULL and blank texts are scored as empty ones.
+    the rows to learn from.  NULL and blank texts are scored as empty ones, repeated
+    rows each.  Texts are measured once; only their features are joined with labels.
     """
+    texts = stored(described(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id"), "text-features")
     known = labels.where(learned_from).select(F.col("doc_id").alias("_id"), F.col("label").cast("int"))
-    chosen = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id"))
-    model = fit(described(chosen, "label"))
+    model = fit(texts.join(known, F.col("doc_id") == F.col("_id")))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             x = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(x))], names=["doc_id", "score"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return described(texts, "doc_id").mapInArrow(batches, "doc_id bigint, score double")
+    return texts.mapInArrow(batches, "doc_id bigint, score double")

@@ -101,14 +101,15 @@ def passes(rules: list[Rule]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """Every row of ``docs`` with its measures and ``_kept``, whether all rules hold.
+    """Every row of ``docs``, whole in the struct ``document``, with ``_measures`` and ``_kept``, whether all rules hold.
 
     NULL counts as an empty text, which has no words and fails the length rule.
-    Repeated rows are judged alike; other columns pass through unchanged.
+    Repeated rows are judged alike; other columns may have any name.
     """
-    return measured(docs).withColumn("_kept", passes(rules))
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return measured(rows).select("document", "_measures", passes(rules).alias("_kept"))
 
 
 def keep_good_documents(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that hold to all rules."""
-    return judge_quality(docs, rules).where("_kept").drop("_measures", "_kept")
+    return judge_quality(docs, rules).where("_kept").select("document.*")

@@ -42,11 +42,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether it is kept."""
-    judged = judge_quality(table(spark, data_dir, "documents"))
+    judged = judge_quality(table(spark, data_dir, "documents").select("doc_id", "text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     counts = [F.col(f"_measures.{n}").alias(n) for n in names]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.select("doc_id", *counts, "_kept").select(
+    return judged.select("document.doc_id", *counts, "_kept").select(
         "doc_id", *names, failed.alias("base_failed"), (~failed & F.col("_kept")).alias("kept")
     )
 
