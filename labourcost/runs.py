@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labourcost import schemas
-from labourcost.operators import history, rates, reports, roster, shifts, typed
+from labourcost.operators import confidential, filled, history, rates, reports, roster, shifts, typed
 from labourcost.plans import jobs
 from labourcost.session import fresh_dir
 from labourcost.sinks import published
@@ -30,8 +30,8 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.branch_hourly_rate(*_inputs(spark, data_dir))
 
 
-def _set_aside(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
-    """Write quarantined rows to a new work folder and return them as read back."""
+def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a result table to a new work folder and return it as read back."""
     location = fresh_dir(spark, purpose)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
@@ -70,7 +70,7 @@ def repeated_employee_ids(spark, data_dir):
 
 
 def roster_quarantine(spark, data_dir):
-    return _set_aside(spark, roster.roster_quarantine(tables.employees(spark, data_dir)), "roster-quarantine")
+    return _written(spark, roster.roster_quarantine(tables.employees(spark, data_dir)), "roster-quarantine")
 
 
 def malformed_roster_dates(spark, data_dir):
@@ -98,7 +98,7 @@ def attendance_days(spark, data_dir):
 
 
 def timesheet_quarantine(spark, data_dir):
-    return _set_aside(spark, shifts.timesheet_quarantine(tables.timesheets(spark, data_dir)), "timesheet-quarantine")
+    return _written(spark, shifts.timesheet_quarantine(tables.timesheets(spark, data_dir)), "timesheet-quarantine")
 
 
 def malformed_clock_times(spark, data_dir):
@@ -328,6 +328,14 @@ def transfer_aware_rate_job(spark, data_dir):
     return published.read_table(spark, location)
 
 
+def confidential_rates_job(spark, data_dir):
+    return _written(spark, confidential.confidential_rates(*_inputs(spark, data_dir)), "confidential-rates")
+
+
+def filled_hours_rate_job(spark, data_dir):
+    return _written(spark, filled.filled_hours_rate(*_inputs(spark, data_dir)), "filled-hours-rates")
+
+
 def employee_history_job(spark, data_dir):
     folder = fresh_dir(spark, "employee-history")
     changes = tables.employee_changes(spark, data_dir)
