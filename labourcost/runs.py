@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labourcost import schemas
-from labourcost.operators import confidential, filled, history, rates, reports, roster, shifts, typed
+from labourcost.operators import confidential, filled, history, partners, rates, reports, roster, shifts, typed
 from labourcost.plans import jobs
 from labourcost.session import fresh_dir
 from labourcost.sinks import published
@@ -228,6 +228,10 @@ def employees_without_shifts(spark, data_dir):
     return reports.employees_without_shifts(*_inputs(spark, data_dir))
 
 
+def clocking_partners(spark, data_dir):
+    return partners.clocking_partners(tables.timesheets(spark, data_dir))
+
+
 def data_quality_summary(spark, data_dir):
     return reports.data_quality_summary(*_inputs(spark, data_dir))
 
