@@ -2,9 +2,10 @@
 
 For every length that benchmark items have, windows of that many words are
 fingerprinted with SimHash.  Fingerprints are cut into blocks, and each item is
-filed under its own value of every block and all values one bit away, so an
-item whose fingerprint lies within ``2 * blocks - 1`` bits of a window's is
-always a candidate.  Candidates are verified by the exact weighted Jaccard
+filed under its own value of every block and all values up to two bits away, so an
+item whose fingerprint lies within ``3 * blocks - 1`` bits of a window's is
+always a candidate.  Similar windows lie much closer.  A text shorter than an item is
+one window of its own length.  Candidates are verified by the exact weighted Jaccard
 similarity of their word shingles, a shingle weighing as often as it occurs.
 
 Windows that share no shingle with any item of their length have similarity zero
@@ -28,6 +29,8 @@ BLOCKS = 8
 BLOCK_BITS = BITS // BLOCKS
 ITEMS_AT_ONCE = 5_000
 REGION = 1 << 16
+PAIRS_AT_ONCE = 1 << 22
+FLIPS = [a | b for a in (0, *(1 << i for i in range(BLOCK_BITS))) for b in (0, *(1 << i for i in range(BLOCK_BITS)))]
 
 
 def _window_prints(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -50,25 +53,28 @@ class ItemsOfOneLength:
         self.filed = np.zeros((BLOCKS, 1 << BLOCK_BITS, len(items)), bool)
         for block in range(BLOCKS):
             own = (self.prints >> np.uint64(block * BLOCK_BITS)).astype(np.int64) & ((1 << BLOCK_BITS) - 1)
-            for flip in (0, *(1 << i for i in range(BLOCK_BITS))):
+            for flip in FLIPS:
                 self.filed[block, own ^ flip, np.arange(len(items))] = True
 
     def matches(self, hashes: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
         """(item id, window start, similarity) of all windows at least ``least`` similar."""
-        if len(hashes) < self.shingles:
+        size = min(self.shingles, len(hashes))
+        if size < least * self.shingles:
             return
-        prints = _window_prints(hashes, self.shingles)
-        close = np.zeros((len(prints), len(self.ids)), bool)
-        for block in range(BLOCKS):
-            close |= self.filed[block, prints >> np.uint64(block * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)]
-        start, item = np.nonzero(close)
-        near = np.bitwise_count(prints[start] ^ self.prints[item]) < 2 * BLOCKS
-        for s, k in zip(start[near].tolist(), item[near].tolist(), strict=True):
-            window = Counter(hashes[s : s + self.shingles].tolist())
-            shared = (window & self.counts[k]).total()
-            similarity = shared / (2 * self.shingles - shared)
-            if similarity >= least:
-                yield self.ids[k], s, similarity
+        prints = _window_prints(hashes, size)
+        at_once = max(1, PAIRS_AT_ONCE // len(self.ids))
+        for first in range(0, len(prints), at_once):
+            part = prints[first : first + at_once]
+            close = np.zeros((len(part), len(self.ids)), bool)
+            for block in range(BLOCKS):
+                close |= self.filed[block, part >> np.uint64(block * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)]
+            start, item = np.nonzero(close)
+            near = np.bitwise_count(part[start] ^ self.prints[item]) < 3 * BLOCKS
+            for s, k in zip((start[near] + first).tolist(), item[near].tolist(), strict=True):
+                shared = (Counter(hashes[s : s + size].tolist()) & self.counts[k]).total()
+                similarity = shared / (size + self.shingles - shared)
+                if similarity >= least:
+                    yield self.ids[k], s, similarity
 
 
 def _regions(hits: np.ndarray, reach: int, end: int) -> Iterator[tuple[int, int]]:
@@ -135,7 +141,8 @@ def _search(items: list[tuple[int, bytes]], least: float) -> Callable[[bytes | N
 
         def note(group, hashes, offset):
             for item, start, similarity in group.matches(hashes, least):
-                best[item] = max(best.get(item, (0.0, 0, 0)), (similarity, -(offset + start), group.length))
+                found = similarity, -(offset + start), min(group.length, len(tokens))
+                best[item] = max(best.get(item, (0.0, 0, 0)), found)
 
         for group in short:
             if len(tokens) >= group.length:
@@ -148,7 +155,8 @@ def _search(items: list[tuple[int, bytes]], least: float) -> Callable[[bytes | N
                 for start, end in _regions(hits, reach, len(hashes)):
                     inside = hashes[hits[(hits >= start) & (hits < end)]].tolist()
                     for k in set().union(*(holders[h] for h in inside)):
-                        note(long[k], hashes[start:end], start)
+                        if end - start >= min(long[k].shingles, len(hashes)):
+                            note(long[k], hashes[start:end], start)
         for item, (similarity, start, length) in best.items():
             yield item, -start, length, similarity
 

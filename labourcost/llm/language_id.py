@@ -3,7 +3,9 @@
 A text is cut into phrases, each the longest match with the rest of the text
 that occurs in a sample of a language.  The sample's suffix automaton finds the
 matches in one pass.  The language that needs the fewest phrases, each costing
-as many bits as it takes to point into the sample, is the text's.
+as many bits as it takes to point into the sample, is the text's.  A symbol that
+the sample lacks must be spelled out and costs its full bits in addition, so a
+language of which little text is known does not win by its cheap phrases.
 
 The samples are small and travel with the task; each worker builds the automata
 once.  Texts are parsed side by side: they are cut into segments of equal
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 SEGMENT = 512
 SYMBOLS_AT_ONCE = 1 << 22
 BREAK, PAD = 0, 1
+SYMBOL_BITS = 8
 
 
 @cache
@@ -78,6 +81,7 @@ class Sample:
         used = np.unique(coded)
         self.codes = np.full(symbol_codes().max() + 1, len(used) + 1)
         self.codes[used], self.codes[PAD] = np.arange(len(used)), len(used)
+        self.unknown = self.codes > len(used)
         self.width = len(used) + 2
         follow = suffix_automaton(self.codes[coded].tolist())
         # The last state stands before a phrase; an unknown symbol is a phrase of its own and leads back to it.
@@ -119,20 +123,30 @@ def parse_costs(texts: list[np.ndarray], samples: list[Sample]) -> np.ndarray:
     segments = np.ascontiguousarray(flat.reshape(-1, SEGMENT).T)
     owner = np.repeat(np.arange(len(texts)), pieces)
     sizes = np.array([len(t) for t in texts])
-    costs = [s.bits * np.bincount(owner, s.phrases(segments), len(texts)) / sizes for s in samples]
-    return np.stack(costs, axis=1)
+    kinds = len(symbol_codes())
+    held = np.bincount(np.repeat(np.arange(len(texts)) * kinds, sizes) + np.concatenate(texts), minlength=len(texts) * kinds)
+    held = held.reshape(len(texts), kinds)
+    costs = [
+        s.bits * np.bincount(owner, s.phrases(segments), len(texts)) + SYMBOL_BITS * held[:, : len(s.unknown)] @ s.unknown
+        for s in samples
+    ]
+    return np.stack(costs, axis=1) / sizes[:, None]
 
 
 def language_samples(docs: DataFrame, sample_texts: int, excerpt: int) -> dict[str, bytes]:
-    """For each language of ``docs`` (``doc_id``, ``text``, ``lang``), the first ``excerpt`` characters of ``sample_texts`` texts.
+    """For each language of ``docs`` (``doc_id``, ``text``, ``lang``), ``excerpt`` characters of each of ``sample_texts`` texts.
 
-    The texts are those whose ids hash lowest, the same in every run.
+    The texts are different ones, those that hash lowest, and each excerpt begins at a
+    place that follows from the text's hash, so every run takes the same ones.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where("lang is not null and text is not null")
-    ids = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_texts)
+    known = docs.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    ids = known.groupBy("lang", "hash").agg(F.min("doc_id").alias("doc_id"))
+    ids = ids.select("doc_id", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_texts)
     chosen = [r.doc_id for r in ids.collect()]
-    rows = known.where(F.col("doc_id").isin(chosen)).select("doc_id", "lang", F.substring("text", 1, excerpt).alias("t"))
+    places = F.greatest(F.length("text") - excerpt, F.lit(0)) + 1
+    piece = F.substring("text", F.pmod(F.col("hash"), places).cast("int") + 1, F.lit(excerpt))
+    rows = known.where(F.col("doc_id").isin(chosen)).select("doc_id", "lang", piece.alias("t"))
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.collect()):
         texts.setdefault(row.lang, []).append(row.t)
@@ -145,7 +159,7 @@ def predict_language(
     """``doc_id``, ``lang_pred`` and ``score`` of every text.
 
     ``learned_from`` selects the rows whose ``lang`` may be learned; of each
-    language, ``excerpt`` characters of ``sample_texts`` texts are.  The score
+    language, ``excerpt`` characters from somewhere in each of ``sample_texts`` texts are.  The score
     is the share of the second-best language's cost that the best one saves,
     0 to 1.  NULL texts and texts without a letter are ``und`` with score 0, as
     is everything if no language is known.  Of equally good languages the first

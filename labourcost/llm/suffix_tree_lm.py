@@ -8,8 +8,8 @@ likelier it makes the texts.  Every distribution is smoothed with the shorter
 context's; without context it is the plain count plus one.  A word is scored in
 the longest state that fits.
 
-Any word can be in a context, and every sequence that occurs twice or more is told
-apart, however large the corpus is; only the test above decides which contexts stay.
+Every sequence of words that occurs ``LEAST_COUNT`` times is told apart, however large
+the corpus is, and the test above decides which contexts stay.
 The tree lies in tables.  There each sequence of words has a weight, such that the
 weights of all sequences in a text add up to what contexts change in its score.
 
@@ -35,7 +35,7 @@ from labourcost.llm.words import words
 
 DEPTH = 3
 FREQUENT_SHARE = 1e-6
-LEAST_COUNT = 2
+LEAST_COUNT = 5
 SLOT_BITS = 27
 GAIN = 10.0
 SMOOTHING = 1.0
