@@ -140,10 +140,11 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     and line number stays.  Lines without a letter stay where they are.  A NULL
     text stays NULL and an empty one empty; a document may lose all its lines
     and is then empty.  Rows with the same ``doc_id`` and text are treated alike,
+    those with the same ``doc_id`` and another text are documents of their own, and
     rows with a NULL ``doc_id`` are left as they are.
     """
-    docs = docs.select("doc_id", "text")
-    known = docs.where("doc_id is not null")
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    known = docs.where("doc_id.doc_id is not null")
     lines = _lines(known).select("doc_id", "line_no", F.xxhash64("letters").alias("line_key")).distinct()
     lines = stored(lines, "lines")
     different = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
@@ -157,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     gone = gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("gone"))
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
     return docs.join(gone, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id",
+        "doc_id.doc_id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines"),
     )

@@ -57,3 +57,11 @@ def test_moved_words_and_low_similarities_are_found(spark):
     assert sorted(r.dropped_lines for r in rows) == [0, 1]
     rows = drop_repeated_lines(documents(spark, ["one two three four", "one other three some"]), 0.5).collect()
     assert sorted(r.dropped_lines for r in rows) == [0, 1]
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    """Repeated rows, one id with two texts, rows without an id and extra columns."""
+    rows = [(1, "first text\nshared line"), (1, "other text\nonly here"), (2, "shared line"), (2, "shared line"), (None, "shared line")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'x' as line_key", "'y' as gone", "1 as n")
+    got = sorted((str(r.doc_id), r.text) for r in drop_repeated_lines(docs).collect())
+    assert got == [("1", rows[0][1]), ("1", rows[1][1]), ("2", ""), ("2", ""), ("None", "shared line")]
