@@ -18,7 +18,7 @@ from labourcost.operators.shifts import malformed_clock_times
 from labourcost.session import fresh_dir
 from labourcost.sinks import published
 from labourcost.sources import export_files
-from labourcost.schemas import EMPLOYEES, TIMESHEETS, ddl
+from labourcost.schemas import EMPLOYEES, TIMESHEETS
 
 
 class EmptyInputError(RuntimeError):
@@ -256,10 +256,9 @@ def staging_load(
     records = records.withColumn("loaded_at", F.current_timestamp())
     if schema_names:
         staging, output = schema_names
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {staging}")
+        published.name_table(spark, employees_location, f"{staging}.employees", EMPLOYEES)
+        published.name_table(spark, timesheets_location, f"{staging}.timesheets", TIMESHEETS)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {output}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {staging}.employees ({ddl(EMPLOYEES)}) USING parquet LOCATION '{employees_location}'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {staging}.timesheets ({ddl(TIMESHEETS)}) USING parquet LOCATION '{timesheets_location}'")
         if rates_location:
             published.ensure_table(spark, rates_location, f"{output}.salary_per_hour")
     write_quarantine(spark, malformed, quarantine_location)

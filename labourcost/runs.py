@@ -15,7 +15,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labourcost import schemas
-from labourcost.operators import confidential, filled, history, partners, rates, reports, roster, shifts, typed
+from labourcost.operators import (
+    audit,
+    confidential,
+    filled,
+    forecast,
+    history,
+    ledger,
+    partners,
+    rates,
+    reports,
+    roster,
+    shifts,
+    typed,
+)
 from labourcost.plans import jobs
 from labourcost.session import fresh_dir
 from labourcost.sinks import published
@@ -168,6 +181,10 @@ def branch_rate_change_drivers(spark, data_dir):
     return history.branch_rate_change_drivers(*_inputs(spark, data_dir), tables.employee_changes(spark, data_dir))
 
 
+def branch_rate_forecast(spark, data_dir):
+    return forecast.branch_rate_forecast(*_inputs(spark, data_dir))
+
+
 def branch_rate_rank(spark, data_dir):
     return reports.branch_rate_rank(*_inputs(spark, data_dir))
 
@@ -340,6 +357,19 @@ def filled_hours_rate_job(spark, data_dir):
     return _written(spark, filled.filled_hours_rate(*_inputs(spark, data_dir)), "filled-hours-rates")
 
 
+def payroll_audit_sample(spark, data_dir):
+    timesheets, employees = _inputs(spark, data_dir)
+    sample = _written(spark, audit.audit_sample(timesheets, employees), "audit-sample")
+    _written(spark, audit.records_to_audit(timesheets, sample), "audit-records")
+    return sample
+
+
+def month_close_ledger_job(spark, data_dir):
+    location = f"{fresh_dir(spark, 'month-close')}/ledger"
+    ledger.book_corrections(spark, *_inputs(spark, data_dir), location)
+    return ledger.read_ledger(spark, location)
+
+
 def employee_history_job(spark, data_dir):
     folder = fresh_dir(spark, "employee-history")
     changes = tables.employee_changes(spark, data_dir)

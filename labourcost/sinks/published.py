@@ -56,19 +56,26 @@ def ensure_table(spark: SparkSession, location: str, name: str | None = None, sc
     reads by name agree.
     """
     if name:
-        if "." in name:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
-            f"PARTITIONED BY (year, month) LOCATION '{location}'"
-        )
-        entry = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        if _folder(spark, entry.data_type) != _folder(spark, location):
-            raise ValueError(f"table {name} is stored at {entry.data_type}, not at {location}")
+        name_table(spark, location, name, schema, PARTITIONS)
     if not _has_data_folder(spark, location, schema):
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTITIONS).parquet(location)
 
 
+def name_table(spark: SparkSession, location: str, name: str, schema: T.StructType, partitions: list[str] | None = None) -> None:
+    """Create the catalog entry of the table at ``location``, and its schema, if absent.
+
+    An entry of that name for another folder is refused: rows would be written to one
+    folder and read by name from the other.
+    """
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet {layout} LOCATION '{location}'")
+    entry = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if _folder(spark, entry.data_type) != _folder(spark, location):
+        raise ValueError(f"table {name} is stored at {entry.data_type}, not at {location}")
+
+
 def _folder(spark: SparkSession, location: str) -> str:
     """The location's path without its scheme and last slash."""
     return spark._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()

@@ -6,7 +6,7 @@ import pytest
 
 from labourcost.operators import rates
 from labourcost.plans import jobs
-from labourcost.schemas import EXPORT_LINES
+from labourcost.schemas import EMPLOYEES, EXPORT_LINES
 from labourcost.sinks import published
 from labourcost.sources import tables
 from tests import fixtures as fx
@@ -143,3 +143,11 @@ def test_incremental_refresh_takes_mistyped_years(spark, tmp_path):
     target = str(tmp_path / "rates")
     jobs.incremental_refresh(spark, fx.employees_df(spark), fx.timesheets_df(spark, rows), target, datetime.datetime(2000, 1, 1))
     assert {r.year for r in published.read_table(spark, target).collect()} == {219, 2020}
+
+
+def test_a_staging_name_bound_to_another_folder_is_refused(spark, tmp_path):
+    name = f"bound_{tmp_path.name.replace('-', '_')}.employees"
+    published.name_table(spark, str(tmp_path / "one"), name, EMPLOYEES)
+    published.name_table(spark, str(tmp_path / "one"), name, EMPLOYEES)
+    with pytest.raises(ValueError, match="is stored at"):
+        published.name_table(spark, str(tmp_path / "other"), name, EMPLOYEES)
