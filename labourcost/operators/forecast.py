@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labourcost.functions.rates import RATE_TYPE
 from labourcost.operators.rates import branch_hourly_rate
 from labourcost.schemas import RATE_KEYS
+from labourcost.session import fresh_dir
 
 LEAST_HISTORY = 12
 LEAST_TRIED = 3
@@ -27,8 +28,12 @@ def branch_rate_forecast(timesheets: DataFrame, employees: DataFrame, history: i
     """
     rates = branch_hourly_rate(timesheets, employees).where("salary_per_hour is not null")
     rates = rates.select("branch_id", F.make_date("year", "month", F.lit(1)).alias("at"), "salary_per_hour")
-    coming = rates.agg(F.add_months(F.max("at"), 1).alias("at")).where("at is not null")
-    coming = rates.select("branch_id").distinct().join(F.broadcast(coming))
+    # Written once: the coming month has to be known before the branches' rows for it can be made.
+    location = fresh_dir(rates.sparkSession, "branch-rates")
+    rates.write.parquet(location)
+    rates = rates.sparkSession.read.schema(rates.schema).parquet(location)
+    next_month = rates.agg(F.add_months(F.max("at"), 1)).first()[0]
+    coming = rates.select("branch_id", F.lit(next_month).cast("date").alias("at")).distinct()
     rows = rates.unionByName(coming, allowMissingColumns=True)
 
     rate = F.col("salary_per_hour").cast("double")
