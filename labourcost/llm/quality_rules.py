@@ -21,7 +21,7 @@ STOP_WORDS = [
     "der", "die", "und", "das", "den", "von", "zu", "ist", "ein", "nicht", "mit",
     "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "pour",
     "el", "los", "las", "en", "y", "del", "por", "con", "no",
-]
+]
 
 
 class Rule(NamedTuple):
