@@ -72,43 +72,41 @@ def text_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary_examples(frequencies: DataFrame, enough: int) -> DataFrame:
-    """Few rows of ``terms`` to learn from: each term is in as many of them as texts hold it, but at most in ``enough``."""
+    """Few rows of ``terms`` to learn from: each term that ``enough`` texts hold is in that many of them, others in none."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for seen in range(enough):
-                part = part.filter(pc.greater(part.column(1), seen))
-                if part.num_rows:
-                    terms = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0))
-                    yield pa.RecordBatch.from_arrays([terms], names=["terms"])
+            if part.num_rows:
+                terms = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0))
+                yield from [pa.RecordBatch.from_arrays([terms], names=["terms"])] * enough
 
-    return frequencies.select("term", "texts").mapInArrow(batches, "terms array<string>")
+    return frequencies.where(F.col("texts") >= enough).select("term").mapInArrow(batches, "terms array<string>")
 
 
 def vector_sums(vectors: DataFrame) -> DataFrame:
     """``source``, ``at`` and ``count``: the sum of all vectors of a source, where it is above zero."""
 
-    def summed(names: dict[str, int], keys: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(values), len(found)).astype(np.int64)
+    def summed(names: dict[str, int], keys: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(keys), return_counts=True)
         source = pa.array(list(names), pa.string()).take(pa.array(found >> 32))
         at = pa.array((found & 0xFFFFFFFF).astype(np.int32))
         return pa.RecordBatch.from_arrays([source, at, pa.array(counts)], names=["source", "at", "count"])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, int] = {}
-        keys, values, size = [], [], 0
+        keys, size = [], 0
         for part in parts:
             numbers = np.array([names.setdefault(name, len(names)) for name in part.column(0).to_pylist()], np.int64)
             entries = part.column(1)
-            keys.append(np.repeat(numbers, entries.value_lengths().to_numpy()) << 32 | entries.flatten().to_numpy())
-            values.append(part.column(2).flatten().to_numpy())
+            key = np.repeat(numbers, entries.value_lengths().to_numpy()) << 32 | entries.flatten().to_numpy()
+            # Once for each occurrence: sorting plain numbers is several times faster than sums by key.
+            keys.append(np.repeat(key, part.column(2).flatten().to_numpy().astype(np.int64)))
             size += len(keys[-1])
             if size >= ENTRIES_AT_ONCE:
-                yield summed(names, keys, values)
-                keys, values, size = [], [], 0
+                yield summed(names, keys)
+                keys, size = [], 0
         if size:
-            yield summed(names, keys, values)
+            yield summed(names, keys)
 
     parts = vectors.select("source", "vector.indices", "vector.values")
     parts = parts.mapInArrow(batches, "source string, at int, count bigint")
