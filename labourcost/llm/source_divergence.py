@@ -24,7 +24,8 @@ from labourcost.llm.stored import stored
 UNIT = 1_000_000_000
 MOST_WORDS = 2**31 - 1
 TERMS_AT_ONCE = 500_000
-ENTRIES_AT_ONCE = 4_000_000
+ENTRIES_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 500
 MARK = "\x00"
 # Bytes of words in lower case; all others become spaces.
 LETTER_BYTES = bytes(b if chr(b).isalpha() or b > 0x7F else 0x20 for b in bytes(range(256)).lower())
@@ -37,7 +38,8 @@ def tokenised(docs: DataFrame) -> DataFrame:
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        # Marked words take several times the room of their texts.
+        for part in (p.slice(start, TEXTS_AT_ONCE) for p in parts for start in range(0, p.num_rows, TEXTS_AT_ONCE)):
             plain = [text.as_py().translate(LETTER_BYTES).strip() for text in part.column(0)]
             terms = pc.ascii_split_whitespace(pa.array(plain, pa.binary()).cast(pa.string()))
             marks = pa.array([lang + MARK for lang in part.column(1).to_pylist()], pa.string())
