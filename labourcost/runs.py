@@ -22,6 +22,7 @@ from labourcost.operators import (
     forecast,
     history,
     ledger,
+    levels,
     partners,
     rates,
     reports,
@@ -185,6 +186,10 @@ def branch_rate_forecast(spark, data_dir):
     return forecast.branch_rate_forecast(*_inputs(spark, data_dir))
 
 
+def branch_rate_levels(spark, data_dir):
+    return levels.branch_rate_levels(_batch(spark, data_dir))
+
+
 def branch_rate_rank(spark, data_dir):
     return reports.branch_rate_rank(*_inputs(spark, data_dir))
 
