@@ -26,6 +26,7 @@ from labourcost.operators import (
     partners,
     rates,
     reports,
+    returns,
     roster,
     shifts,
     typed,
@@ -254,6 +255,10 @@ def clocking_partners(spark, data_dir):
     return partners.clocking_partners(tables.timesheets(spark, data_dir))
 
 
+def returned_employees(spark, data_dir):
+    return returns.returned_employees(*_inputs(spark, data_dir))
+
+
 def data_quality_summary(spark, data_dir):
     return reports.data_quality_summary(*_inputs(spark, data_dir))
 
