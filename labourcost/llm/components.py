@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourcost.llm.stored import stored
+from labourcost.llm.stored import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         if total is None or total == before:
+            discard(both)
             return labels
         before = total
         seen = (
@@ -36,7 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.least("component", "seen").alias("lower")
         )
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        labels = stored(
+        shorter = stored(
             lower.join(jump, lower.lower == jump.via).select("node", F.least("lower", "beyond").alias("component")),
             "components",
         )
+        discard(labels)
+        labels = shorter

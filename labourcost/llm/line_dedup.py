@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourcost.llm.components import connected_components
-from labourcost.llm.stored import stored
+from labourcost.llm.stored import discard, stored
 
 LONGEST = 15
 FEW = 8
@@ -130,7 +130,9 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     left = stored(left, "unconnected-lines")
     pairs = side(left, "a").join(side(left, "b"), "file")
     more = verified(pairs.where("line_key_a < line_key_b and family_a <> family_b").where(_may_be_similar(least)))
-    return connected_components(tied.union(more))
+    groups = connected_components(tied.union(more))
+    discard(signs, filed, marked, tied, families, left, more)
+    return groups
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:

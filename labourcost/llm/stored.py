@@ -1,21 +1,42 @@
 """Intermediate tables in the cluster's shared folder, and document input."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labourcost.session import fresh_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the written table.
 
     The result no longer depends on the tasks that produced it, so executors
-    can be lost without repeating earlier stages.
+    can be lost without repeating earlier stages, and the shuffle files behind
+    it are freed at once.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
     schema = df.schema
-    df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.schema(schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables returned by ``stored``; nothing derived from them may be computed afterwards."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,8 +13,8 @@ the corpus is, and the test above decides which contexts stay.
 The tree lies in tables.  There each sequence of words has a weight, such that the
 weights of all sequences in a text add up to what contexts change in its score.
 
-Words and sequences that make up a millionth of all tokens, at most 1,000,000 of a
-length, go to the tasks; occurrences of all others are joined by key, and none of
+Words that make up a millionth of all tokens and the ``MOST_SENT`` most frequent sequences
+go to the tasks; occurrences of all others are joined by key, and none of
 those keys is frequent enough to crowd a task.  Tasks also get a bitmap of fixed size
 that rules out most keys without an entry in the table; it never rules out others.
 """
@@ -30,13 +30,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourcost.llm.stored import stored
+from labourcost.llm.stored import discard, stored
 from labourcost.llm.words import words
 
 DEPTH = 3
 FREQUENT_SHARE = 1e-6
 LEAST_COUNT = 5
 SLOT_BITS = 27
+MOST_SENT = 2_000_000
+SLOT_SHIFTS = (64 - SLOT_BITS, 64 - 2 * SLOT_BITS)
 GAIN = 10.0
 SMOOTHING = 1.0
 WORDS_AT_ONCE = 300_000
@@ -95,18 +97,25 @@ def sequences(keys: np.ndarray, places: np.ndarray, most: int) -> Iterator[tuple
 
 
 class Slots(NamedTuple):
-    """A bitmap of the keys in a table, by their upper bits."""
+    """A bitmap of the keys in a table, in which each key has two places."""
 
     bits: np.ndarray
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
-        slot = keys >> np.uint64(64 - SLOT_BITS)
+        found = self._filled(keys, SLOT_SHIFTS[0])
+        at = np.flatnonzero(found)
+        found[at] = self._filled(keys[at], SLOT_SHIFTS[1])
+        return found
+
+    def _filled(self, keys: np.ndarray, shift: int) -> np.ndarray:
+        slot = keys >> np.uint64(shift) & np.uint64((1 << SLOT_BITS) - 1)
         return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def slots(table: DataFrame) -> Slots:
-    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS)
-    found = table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(0x7FFF)).alias("at"))
+    places = [F.shiftrightunsigned("key", shift).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for shift in SLOT_SHIFTS]
+    slot = F.col("slot")
+    found = table.select(F.explode(F.array(*places)).alias("slot")).select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(0x7FFF)).alias("at"))
     rows = found.groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow()
     bits = np.zeros((1 << SLOT_BITS - 15, 1 << 12), np.uint8)
     for part, found_bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
@@ -165,12 +174,13 @@ def count_sequences(texts: DataFrame, words_by_id: np.ndarray, known: Slots, len
     return seen.mapInArrow(keyed, "key bigint, context bigint, shorter bigint, count bigint")
 
 
-def add_contexts(known: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def add_contexts(known: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Learn the contexts that ``found`` (see :func:`count_sequences`) has.
 
     ``known`` has ``key``, ``count`` and ``log_p`` of sequences one word shorter, the
     last being the log-probability of their last word after the others.  Returns the
-    same for ``found``, and the ``weight`` of each ``key`` with its ``count``.
+    same for ``found``, the ``weight`` of each ``key`` with its ``count``, and the stored
+    tables that these two read.
     """
     totals = known.select(F.col("key").alias("context"), F.col("count").alias("total"))
     contexts = found.groupBy("context").agg(F.sum("count").alias("told")).join(totals, "context")
@@ -180,7 +190,7 @@ def add_contexts(known: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFra
     rest = F.log(F.col("left") / (F.col("total") + SMOOTHING))
     told = found.join(before, "shorter").join(contexts, "context")
     told = told.select("key", "context", "count", "before", F.log(share).alias("after"), "total", "left", rest.alias("rest"))
-    told = stored(told, "sequences")
+    told = stored_told = stored(told, "sequences")
     gain = F.sum(F.col("count") * (F.col("after") - F.col("before"))) + F.max((F.col("left") - SMOOTHING) * F.col("rest"))
     states = told.groupBy("context").agg(gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
     states = stored(states.where(F.col("gain") >= GAIN).select("context", "total", "rest"), "states")
@@ -188,7 +198,7 @@ def add_contexts(known: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFra
     log_p = F.when(F.col("kept"), F.col("after")).otherwise(F.col("before"))
     weights = told.where("kept").select("key", "count", (F.col("after") - F.col("before") - F.col("rest")).alias("weight"))
     weights = weights.union(states.select("context", "total", "rest"))
-    return told.select("key", "count", log_p.alias("log_p")), weights
+    return told.select("key", "count", log_p.alias("log_p")), weights, [stored_told, states]
 
 
 def word_key(word: bytes) -> int:
@@ -261,22 +271,40 @@ def learn(texts: DataFrame, frequent: Vocabulary, known: DataFrame) -> DataFrame
     for length in range(2, DEPTH + 2):
         often = slots(known.where(F.col("count") >= LEAST_COUNT))
         found = stored(count_sequences(texts, frequent.keys, often, length), "counted-sequences")
-        known, added = add_contexts(known, found)
-        known = stored(known, "known-sequences")
-        weights.append(added)
-    every = reduce(DataFrame.union, weights)
-    return stored(every.groupBy("key").agg(F.max("count").alias("count"), F.sum("weight").alias("weight")), "weights")
-
-
-def context_gains(texts: DataFrame, frequent: Vocabulary, weights: DataFrame, tokens: int) -> DataFrame:
+        longer, added, read = add_contexts(known, found)
+        discard(known, found)
+        weights.append(stored(added, "context-weights"))
+        if length <= DEPTH:
+            known = stored(longer, "known-sequences")
+        discard(*read)
+    every = reduce(DataFrame.union, weights).groupBy("key")
+    every = stored(every.agg(F.max("count").alias("count"), F.sum("weight").alias("weight")), "weights")
+    discard(*weights)
+    return every
+
+
+def least_count_sent(weights: DataFrame) -> int:
+    """The smallest count that at most ``MOST_SENT`` rows of ``weights`` reach."""
+    level = F.floor(F.log2("count") * 8).alias("level")
+    levels = weights.groupBy(level).agg(F.count("*").alias("n"), F.min("count").alias("least")).orderBy(F.desc("level"))
+    sent, least = 0, 1 << 62
+    for row in levels.collect():
+        sent += row.n
+        if sent > MOST_SENT:
+            break
+        least = row.least
+    return least
+
+
+def context_gains(texts: DataFrame, frequent: Vocabulary, weights: DataFrame) -> DataFrame:
     """``row`` and ``gain``, parts of the log10 of how much likelier contexts make each text."""
-    often = F.col("count") >= F.lit(tokens * FREQUENT_SHARE)
+    often = F.col("count") >= least_count_sent(weights)
     heavy = weights.where(often).select("key", "weight").toArrow()
     keys, values = heavy["key"].to_numpy().view(np.uint64), heavy["weight"].to_numpy()
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     light = weights.where(~often).select("key", "weight")
-    others = slots(light)
+    weighted = slots(weights)
     words_by_id = frequent.keys
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,23 +315,21 @@ def context_gains(texts: DataFrame, frequent: Vocabulary, weights: DataFrame, to
             places = np.concatenate([np.arange(n) for n in sizes])
             gains, joined = np.zeros(len(texts)), []
             for found, inside in sequences(np.concatenate(texts), places, DEPTH + 1):
-                at, here = _find(keys, found)
-                here &= inside
-                gains += np.bincount(text[here], values[at[here]], len(texts))
-                there = inside & ~here & others.may_have(found)
-                joined.append((text[there], found[there]))
+                at = np.flatnonzero(inside & weighted.may_have(found))
+                place, here = _find(keys, found[at])
+                gains += np.bincount(text[at[here]], values[place[here]], len(texts))
+                joined.append((text[at[~here]], found[at[~here]]))
             row = part.column(0).to_numpy()
             rows = np.concatenate([row, *(row[t] for t, _ in joined)])
-            lookup = np.concatenate([np.zeros(len(row), np.uint64), *(k for _, k in joined)]).view(np.int64)
-            none = np.arange(len(rows)) < len(row)
+            lookup = np.concatenate([row.view(np.uint64), *(k for _, k in joined)]).view(np.int64)
             sums = np.concatenate([gains, np.zeros(len(rows) - len(row))])
-            columns = [pa.array(rows), pa.array(lookup, mask=none), pa.array(sums)]
+            columns = [pa.array(rows), pa.array(lookup), pa.array(sums, mask=np.arange(len(rows)) >= len(row))]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "gain"])
 
-    found = stored(texts.select("row", "ids", "rare").mapInArrow(batches, "row bigint, key bigint, gain double"), "gains")
-    summed = found.where("key is null").select("row", "gain")
-    looked_up = found.where("key is not null").select("row", "key").join(light, "key").select("row", "weight")
-    return summed.union(looked_up).select("row", (F.col("gain") / float(np.log(10))).alias("gain"))
+    # Rows with a text's sum need no weight; their own number as key spreads them over the join.
+    found = texts.select("row", "ids", "rare").mapInArrow(batches, "row bigint, key bigint, gain double")
+    gained = found.join(light, "key", "left").select("row", F.coalesce("gain", "weight").alias("gain"))
+    return gained.where("gain is not null").select("row", (F.col("gain") / float(np.log(10))).alias("gain"))
 
 
 def score_texts(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -335,7 +361,7 @@ def score_texts(docs: DataFrame, learned_from: Column) -> DataFrame:
     )
     log_p = F.log((F.col("count") + 1) / F.lit(float(tokens + symbols + 1)))
     weights = learn(texts, frequent, known.select("key", "count", log_p.alias("log_p")))
-    gains = context_gains(texts, frequent, weights, tokens).select(
+    gains = context_gains(texts, frequent, weights).select(
         "row", F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("counts"), "gain"
     )
     sums = rest.union(gains).groupBy(F.col("row").alias("_row")).agg(
