@@ -42,7 +42,7 @@ SLOT_SHIFTS = (64 - SLOT_BITS, 64 - 2 * SLOT_BITS)
 GAIN = 10.0
 SMOOTHING = 1.0
 WORDS_AT_ONCE = 300_000
-SYMBOLS_AT_ONCE = 4_000_000
+SYMBOLS_AT_ONCE = 2_000_000
 END = b"\n"
 
 
