@@ -16,8 +16,10 @@ rerun ends in the same table as one uninterrupted run.
 
 import datetime
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,7 +147,11 @@ def months_filter(batch: DataFrame) -> F.Column:
     at most), which makes the predicate a literal partition filter: only the
     touched month folders of the table are listed and read.
     """
-    months = batch.select(*PARTITIONS).distinct().collect()
+    return in_months(batch.select(*PARTITIONS).distinct().collect())
+
+
+def in_months(months: list[Row]) -> F.Column:
+    """A predicate on the partition columns selecting the given months, NULL ones included."""
     codes = [r.year * 100 + r.month for r in months if r.year is not None and r.month is not None]
     cond = (F.col("year") * 100 + F.col("month")).isin(codes) if codes else F.lit(False)
     if len(codes) < len(months):
@@ -261,18 +267,24 @@ def publish(
     _remove(spark, pending)
 
 
+@contextmanager
+def computed_once(spark: SparkSession, batch: DataFrame, location: str) -> Iterator[DataFrame]:
+    """A copy of the batch beside the table, so that steps that read it don't compute it again; removed afterwards."""
+    batch_copy = f"{_pending_path(location, uuid.uuid4().hex)}_batch"
+    batch.write.parquet(batch_copy)
+    try:
+        yield spark.read.schema(batch.schema).parquet(batch_copy)
+    finally:
+        _remove(spark, batch_copy)
+
+
 def _merge(spark: SparkSession, batch: DataFrame, location: str, insert: bool) -> None:
     ensure_table(spark, location)
     recover(spark, location)
-    # The batch is computed once: the key check and the merge both read this
-    # copy instead of recomputing the batch's plan.
-    batch_copy = f"{_pending_path(location, uuid.uuid4().hex)}_batch"
-    _shape(batch).write.parquet(batch_copy)
-    batch = spark.read.schema(SALARY_PER_HOUR).parquet(batch_copy)
-    check_unique_keys(batch)
-    run_id, pending = stage(spark, batch, location, insert)
-    publish(spark, location, run_id, pending)
-    _remove(spark, batch_copy)
+    with computed_once(spark, _shape(batch), location) as batch:
+        check_unique_keys(batch)
+        run_id, pending = stage(spark, batch, location, insert)
+        publish(spark, location, run_id, pending)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, location: str) -> None:

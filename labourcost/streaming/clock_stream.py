@@ -16,7 +16,7 @@ published, so a replayed micro-batch writes the same rows again and a stop
 during publishing is finished by the next batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -110,10 +110,10 @@ def month_states(stream: DataFrame) -> DataFrame:
     )
 
 
-def _replace_keys(spark: SparkSession, changed: DataFrame, location: str) -> None:
+def _replace_keys(spark: SparkSession, changed: DataFrame, months: list[Row], location: str) -> None:
     """Put the changed employee-month states into the state table, whole month partitions at a time."""
     table = conform(spark.read.schema(MONTH_STATE).parquet(location), MONTH_STATE)
-    kept = table.filter(published.months_filter(changed)).join(
+    kept = table.filter(published.in_months(months)).join(
         changed.select(*EMPLOYEE_MONTH), EMPLOYEE_MONTH, "left_anti"
     )
     rows = kept.unionByName(conform(changed, MONTH_STATE))
@@ -121,10 +121,10 @@ def _replace_keys(spark: SparkSession, changed: DataFrame, location: str) -> Non
     published.publish(spark, location, run_id, pending, MONTH_STATE)
 
 
-def _rates_for_months(spark: SparkSession, months: DataFrame, state_location: str, roster: DataFrame) -> DataFrame:
+def _rates_for_months(spark: SparkSession, months: list[Row], state_location: str, roster: DataFrame) -> DataFrame:
     """Rates of the given months from the current employee-month states, with tombstones for empty months."""
     states = conform(spark.read.schema(MONTH_STATE).parquet(state_location), MONTH_STATE)
-    valid = states.filter(published.months_filter(months)).filter(~F.col("tainted"))
+    valid = states.filter(published.in_months(months)).filter(~F.col("tainted"))
     joined = valid.join(roster, "employee_id")
     kept = joined.filter(
         ~boundary_month(month_start(F.col("year"), F.col("month")), F.col("join_month"), F.col("resign_month"))
@@ -132,7 +132,7 @@ def _rates_for_months(spark: SparkSession, months: DataFrame, state_location: st
     rates = kept.groupBy(*RATE_KEYS).agg(F.sum("salary").alias("s"), F.sum("seconds").alias("t")).select(
         *RATE_KEYS, exact_hourly_rate(F.col("s"), F.col("t")).alias("salary_per_hour"), F.lit(True).alias("present")
     )
-    empty = months.join(rates.select("year", "month"), ["year", "month"], "left_anti").select(
+    empty = spark.createDataFrame(months, "year int, month int").join(rates.select("year", "month"), ["year", "month"], "left_anti").select(
         "year",
         "month",
         F.lit(None).cast("bigint").alias("branch_id"),
@@ -171,26 +171,23 @@ def start_monthly_hours(
     started = {"recovered": False}
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
         # A run that stopped while publishing is finished before the first new
         # batch; within one run every batch publishes completely before the next.
         if not started["recovered"]:
-            published.recover(session, state_location, MONTH_STATE)
+            published.recover(spark, state_location, MONTH_STATE)
             if rates_location:
-                published.recover(session, rates_location, RATE_STATE)
+                published.recover(spark, rates_location, RATE_STATE)
             started["recovered"] = True
-        if changed.isEmpty():
-            return
-        changed = changed.persist()
-        try:
-            months = changed.select("year", "month").distinct()
-            _replace_keys(session, changed, state_location)
+        # Every action on ``changed`` itself would load and update the stream's state again.
+        with published.computed_once(spark, changed, state_location) as changed:
+            months = changed.select("year", "month").distinct().collect()
+            if not months:
+                return
+            _replace_keys(spark, changed, months, state_location)
             if rates_location:
-                rows = _rates_for_months(session, months, state_location, roster)
-                run_id, pending = published.stage_rows(session, rows, rates_location)
-                published.publish(session, rates_location, run_id, pending, RATE_STATE)
-        finally:
-            changed.unpersist()
+                rows = _rates_for_months(spark, months, state_location, roster)
+                run_id, pending = published.stage_rows(spark, rows, rates_location)
+                published.publish(spark, rates_location, run_id, pending, RATE_STATE)
 
     writer = month_states(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now, interval).start()

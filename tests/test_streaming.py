@@ -64,6 +64,17 @@ def test_group_that_becomes_empty_is_withdrawn(spark, tmp_path):
     assert _rate_rows(clock_stream.read_branch_rates(spark, out)) == []
 
 
+def test_every_micro_batch_updates_its_state_once(spark, tmp_path):
+    source, ckpt, state, out = (str(tmp_path / n) for n in ("source", "ckpt", "state", "rates"))
+    rows = fx.timesheet_rows()
+    _arrive(spark, rows, source)
+    stream = clock_stream.read_clock_stream(spark, source)
+    query = clock_stream.start_monthly_hours(stream, state, ckpt, out, roster.clean_roster(fx.employees_df(spark)))
+    query.awaitTermination()
+    updated = sum(operator["numRowsUpdated"] for batch in query.recentProgress for operator in batch["stateOperators"])
+    assert updated == clock_stream.month_states(fx.timesheets_df(spark, rows)).count()
+
+
 def test_alerts_are_emitted_once_across_restarts(spark, tmp_path):
     source, ckpt, sink = (str(tmp_path / n) for n in ("source", "ckpt", "alerts"))
     rows = fx.timesheet_rows()
