@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labourcost.functions.calendar import month_start
 from labourcost.functions.rates import exact_hourly_rate
-from labourcost.operators.joins import fits_broadcast
 from labourcost.operators.rates import boundary_month
 from labourcost.operators.revisions import arrivals
 from labourcost.operators.shifts import invalid_shifts, month_validity
@@ -114,7 +113,7 @@ def _replace_keys(spark: SparkSession, changed: DataFrame, months: list[Row], lo
     """Put the changed employee-month states into the state table, whole month partitions at a time."""
     table = conform(spark.read.schema(MONTH_STATE).parquet(location), MONTH_STATE)
     kept = table.filter(published.in_months(months)).join(
-        changed.select(*EMPLOYEE_MONTH), EMPLOYEE_MONTH, "left_anti"
+        changed.select(*EMPLOYEE_MONTH).hint("merge"), EMPLOYEE_MONTH, "left_anti"
     )
     rows = kept.unionByName(conform(changed, MONTH_STATE))
     run_id, pending = published.stage_rows(spark, rows, location)
@@ -125,7 +124,7 @@ def _rates_for_months(spark: SparkSession, months: list[Row], state_location: st
     """Rates of the given months from the current employee-month states, with tombstones for empty months."""
     states = conform(spark.read.schema(MONTH_STATE).parquet(state_location), MONTH_STATE)
     valid = states.filter(published.in_months(months)).filter(~F.col("tainted"))
-    joined = valid.join(roster, "employee_id")
+    joined = valid.join(roster.hint("merge"), "employee_id")
     kept = joined.filter(
         ~boundary_month(month_start(F.col("year"), F.col("month")), F.col("join_month"), F.col("resign_month"))
     )
@@ -159,11 +158,11 @@ def start_monthly_hours(
     changed; their months are rewritten in the state table, then the rates
     of those months are recomputed from the state table and rewritten,
     withdrawing groups that no longer have a valid employee-month.
+
+    Joins shuffle both sides: a broadcast would send the roster or the changed
+    keys through the driver again with every micro-batch.
     """
     spark = stream.sparkSession
-    if roster is not None:
-        # The roster is static: count it once and decide the join strategy for every micro-batch.
-        roster = F.broadcast(roster) if fits_broadcast(roster) else roster
     published.ensure_table(spark, state_location, schema=MONTH_STATE)
     if rates_location:
         published.ensure_table(spark, rates_location, schema=RATE_STATE)
