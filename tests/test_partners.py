@@ -6,6 +6,7 @@ from collections import defaultdict
 from fractions import Fraction
 
 from labourcost import runs
+from labourcost.operators import partners
 from labourcost.operators.partners import clocking_partners
 from labourcost.schemas import TIMESHEETS
 
@@ -53,3 +54,18 @@ def test_equals_all_pairs_on_staged_records(spark, small_dir):
     for r in runs.typed_timesheets(spark, small_dir).where("checkin_s is not null").collect():
         moments[r.employee_id].add((r.date, r.checkin_s // 60))
     assert {r[0]: tuple(r[1:]) for r in runs.clocking_partners(spark, small_dir).collect()} == all_pairs(moments)
+
+
+def test_equals_all_pairs_in_several_groups(spark, monkeypatch):
+    """Made-up clock-ins at few minutes: nearly everyone meets, in groups of about four and a few pairs at a time."""
+    monkeypatch.setattr(partners, "EMPLOYEES_AT_ONCE", 4)
+    monkeypatch.setattr(partners, "PAIRS_AT_ONCE", 50)
+    draw, moments = random.Random(2), defaultdict(set)
+    for day in range(1, 29):
+        for e in range(30):
+            moments[e].add((datetime.date(2021, 2, day), 480 + draw.randrange(4 + e // 2)))
+    rows = [(0, e, d, f"08:{m - 480:02}", None, None) for e, held in moments.items() for d, m in held]
+    found = clocking_partners(spark.createDataFrame(rows, TIMESHEETS))
+    expected = all_pairs(moments)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+    assert len({r[1] for r in expected.values()}) > 3
