@@ -1,10 +1,12 @@
+import tracemalloc
 from collections import Counter
 from math import exp, log, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labourcost.llm.suffix_tree_lm import add_contexts, score_texts
+from labourcost.llm.suffix_tree_lm import SLOT_BITS, SYMBOLS_AT_ONCE, Slots, add_contexts, counted_sequences, score_texts
 from tests.llm.rows import documents, empty, prose
 
 
@@ -50,5 +52,19 @@ def test_contexts_count_however_large_the_rest_is(spark):
         assert next(r.score - r.base_score for r in rows if r.doc_id == 0) > 15
 
 
+def test_counting_sequences_takes_little_memory():
+    """All that a task counts at once, in texts of 1,000 different words, takes under 100 MB."""
+    draw, known = np.random.default_rng(1), Slots(np.full(1 << SLOT_BITS - 3, 255, np.uint8))
+    texts = [draw.integers(0, 1 << 63, 1000).astype(np.uint64) for _ in range(SYMBOLS_AT_ONCE // 1000)]
+    tracemalloc.start()
+    try:
+        counted = counted_sequences(texts, known, 4)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted.num_rows == len(texts) * 997 and counted["count"].to_numpy().sum() == len(texts) * 997
+    assert most < 100e6
+
+
 def test_empty_table(spark):
     assert score_texts(empty(spark), F.lit(True)).count() == 0
