@@ -3,10 +3,22 @@ from collections import Counter
 from math import exp, log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from labourcost.llm.suffix_tree_lm import SLOT_BITS, SYMBOLS_AT_ONCE, Slots, add_contexts, counted_sequences, score_texts
+from labourcost.llm.suffix_tree_lm import (
+    LEAST_COUNT,
+    SLOT_BITS,
+    SYMBOLS_AT_ONCE,
+    Slots,
+    _in_ranges,
+    _joined,
+    add_contexts,
+    count_sequences,
+    counted_sequences,
+    score_texts,
+)
 from tests.llm.rows import documents, empty, prose
 
 
@@ -66,5 +78,27 @@ def test_counting_sequences_takes_little_memory():
     assert most < 100e6
 
 
+def test_sequences_are_counted_over_all_tasks_and_ranges(spark):
+    """Pairs of made-up words against plain Python, with every pair in one of 7 ranges and few rows for each task."""
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(1, 40, 200) for _ in range(30)]
+    rows = [(True, text.astype("<u4").tobytes(), []) for text in texts]
+    table = spark.createDataFrame(rows, "learned boolean, ids binary, rare array<bigint>").repartition(5)
+    keys, all_known = np.arange(40, dtype=np.uint64), Slots(np.full(1 << SLOT_BITS - 3, 255, np.uint8))
+    counts = Counter(pair for text in texts for pair in zip(text[:-1].tolist(), text[1:].tolist(), strict=True))
+    exchanged = count_sequences(table, keys, all_known, 2, 7)
+    found = {(r.context, r.shorter): r["count"] for r in exchanged.collect()}
+    assert found == {pair: n for pair, n in counts.items() if n >= LEAST_COUNT}
+
+
+def test_rare_sequences_take_no_row_each():
+    """A million different pairs leave a task in as many rows as there are ranges."""
+    pairs = np.arange(1_000_000, dtype=np.int64)
+    order = np.argsort(_joined(pairs.view(np.uint64), pairs.view(np.uint64)))
+    columns = [pa.array(pairs[order]), pa.array(pairs[order]), pa.array(np.ones_like(pairs))]
+    packed = _in_ranges(pa.RecordBatch.from_arrays(columns, names=["context", "shorter", "count"]), 9)
+    assert packed.num_rows == 9 and sum(map(len, packed["count"].to_pylist())) == 8_000_000
+
+
 def test_empty_table(spark):
     assert score_texts(empty(spark), F.lit(True)).count() == 0
