@@ -12,6 +12,7 @@ from labourcost.llm.suffix_tree_lm import (
     SLOT_BITS,
     SYMBOLS_AT_ONCE,
     Slots,
+    _find,
     _in_ranges,
     _joined,
     add_contexts,
@@ -100,5 +101,18 @@ def test_rare_sequences_take_no_row_each():
     assert packed.num_rows == 9 and sum(map(len, packed["count"].to_pylist())) == 8_000_000
 
 
+def test_each_key_is_searched_once_and_in_order(monkeypatch):
+    keys, wanted, searched = np.array([2, 5, 9], np.uint64), np.array([9, 1, 5, 9, 12, 5, 9], np.uint64), []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda table, found: searched.extend(found.tolist()) or search(table, found))
+    at, here = _find(keys, wanted)
+    assert searched == [1, 5, 9, 12]
+    assert here.tolist() == [True, False, True, True, False, True, True]
+    assert at[here].tolist() == [2, 1, 2, 1, 2]
+    for table, asked in ((keys[:0], wanted), (keys, wanted[:0])):
+        at, here = _find(table, asked)
+        assert len(at) == len(here) == len(asked) and not here.any()
+
+
 def test_empty_table(spark):
     assert score_texts(empty(spark), F.lit(True)).count() == 0
