overlapping_shifts: keep only starts and ends at each time of a day

Symptom: Counting overlaps spills to disk in the grouping on both sides of the first exchange and in the sort before the window.
Evidence: Nearly every clock time of an employee is a point of its own, so grouping keeps two rows for each shift. Each had seven columns, and the window added three. On 18.1 million clock records with 2 GB of heap for 8 tasks this spilled 1933 MB and exchanged 1217 MB.
Fix: Points carry their time, starts and ends. Pairs, covered time and total time follow from one running count of open shifts. Shifts without length are counted in one point a day. Results are the same, and a crowded day still has at most one point for each second.
Effect: at 1 GB of input CPU 1154 -> 973 s, shuffle 4.59 -> 3.33 GB, spill 1.60 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 1007 -> 872 MB; at 6 GB of input CPU 5290 -> 4414 s, shuffle 27.62 -> 20.01 GB, spill 11.25 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 1073 -> 942 s, shuffle 4.31 -> 3.15 GB, spill 1.49 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 1007 -> 872 MB.

@@ -208,62 +208,40 @@ def overlapping_shifts(timesheets: DataFrame) -> DataFrame:
 
     Instead of pairing shifts, each day is turned into a histogram of start
     and end seconds: at most 86,401 event points per employee-day however many
-    shifts it has, built with partial aggregation.  With ``s`` starts, ``e``
-    ends and ``C`` the running start count at each point in time order,
+    shifts it has, built with partial aggregation.  A point has only its time,
+    ``s`` starts and ``e`` ends, as every shift puts two of them into memory.
+    The rest follows from the number of shifts ``open`` after each point in time order:
 
-        overlapping pairs = sum(e * (C - s) - s * C + s * (s - 1) / 2)
+        overlapping pairs = sum(s * (open - s) + s * (s - 1) / 2)
 
-    counts, for every shift, the shifts that start inside it (ties once), and
-    the union of the intervals is the total time during which the running
-    count of open shifts is positive.  Zero-length shifts never overlap: they
-    enter as neutral events that only add to the shift count.  The clock
-    records are scanned once.
+    counts, for every shift, those open when it starts (ties once); ``at * (e - s)``
+    adds up to all lengths, and the union of the intervals begins and ends where
+    shifts start and stop being open.  Zero-length shifts never overlap: they only
+    add to the shift count, in a point without a time.  The clock records are
+    scanned once.
     """
     typed = usable_timesheets(timesheets).filter(~F.col("invalid"))
     day = ["employee_id", "date"]
-    span = F.col("seconds") > 0
-
-    def event(at, starts, ends, shifts, length):
-        return F.struct(
-            at.alias("at"),
-            F.lit(starts).alias("starts"),
-            F.lit(ends).alias("ends"),
-            F.lit(shifts).alias("shifts"),
-            length.cast("bigint").alias("length"),
-        )
+
+    def event(at, starts, ends):
+        return F.struct(at.alias("at"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
 
     events = typed.select(
         *day,
         F.inline(
-            F.when(
-                span,
-                F.array(
-                    event(F.col("checkin_s"), 1, 0, 1, F.col("seconds")),
-                    event(F.col("checkout_s"), 0, 1, 0, F.lit(0)),
-                ),
-            ).otherwise(F.array(event(F.col("checkin_s"), 0, 0, 1, F.lit(0))))
+            F.when(F.col("seconds") > 0, F.array(event(F.col("checkin_s"), 1, 0), event(F.col("checkout_s"), 0, 1)))
+            .otherwise(F.array(event(F.lit(None).cast("int"), 1, 1)))
         ),
     )
-    points = events.groupBy(*day, "at").agg(
-        F.sum("starts").cast("bigint").alias("s"),
-        F.sum("ends").cast("bigint").alias("e"),
-        F.sum("shifts").cast("bigint").alias("n"),
-        F.sum("length").cast("bigint").alias("length"),
-    )
-    timeline = Window.partitionBy(*day).orderBy("at")
-    running = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    points = points.withColumns(
-        {
-            "c": F.sum("s").over(running),
-            "open": F.sum(F.col("s") - F.col("e")).over(running),
-            "next_at": F.lead("at").over(timeline),
-        }
-    )
-    pair_terms = F.col("e") * (F.col("c") - F.col("s")) - F.col("s") * F.col("c") + F.expr("s * (s - 1) div 2")
+    points = events.groupBy(*day, "at").agg(F.sum("starts").alias("s"), F.sum("ends").alias("e"))
+    so_far = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("open", F.sum(F.col("s") - F.col("e")).over(so_far))
+    pairs = F.when(F.col("at").isNotNull(), F.expr("s * (open - s) + s * (s - 1) div 2"))
+    opened = (F.col("open") > 0).cast("int") - (F.col("open") - F.col("s") + F.col("e") > 0).cast("int")
     per_day = points.groupBy(*day).agg(
-        F.sum("n").cast("bigint").alias("shifts"),
-        F.sum(pair_terms).cast("bigint").alias("overlaps"),
-        F.sum("length").cast("bigint").alias("total_seconds"),
-        F.sum(F.when(F.col("open") > 0, F.col("next_at") - F.col("at")).otherwise(0)).cast("bigint").alias("covered_seconds"),
+        F.sum("s").alias("shifts"),
+        F.sum(pairs).alias("overlaps"),
+        F.sum(F.col("at") * (F.col("e") - F.col("s"))).alias("total_seconds"),
+        F.sum(-F.col("at") * opened).cast("bigint").alias("covered_seconds"),
     )
     return per_day.filter(F.col("overlaps") > 0).select(*day, "shifts", "overlaps", "total_seconds", "covered_seconds")

@@ -34,6 +34,12 @@ def test_hand_made_day(spark):
     assert _run(spark, intervals) == [_brute(intervals)]
 
 
+def test_shifts_without_length_only_add_to_the_count(spark):
+    intervals = [(0, 0), (0, 100), (50, 50), (50, 50), (50, 100), (100, 100), (200, 300)]
+    assert _run(spark, intervals) == [(7, 1, 250, 200)] == [_brute(intervals)]
+    assert _run(spark, [(50, 50), (50, 50), (0, 100)]) == []
+
+
 def test_touching_shifts_do_not_overlap(spark):
     assert _run(spark, [(0, 100), (100, 200), (200, 200)]) == []
 

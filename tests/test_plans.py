@@ -1,5 +1,7 @@
 """Physical plans: one scan per input, filters and columns pushed to Parquet, no Python in the hot path."""
 
+import re
+
 from labourcost.operators import rates, shifts
 from labourcost.sources import tables
 
@@ -28,6 +30,14 @@ def test_overlaps_never_pairs_rows(spark, small_dir):
         assert pairing not in plan
 
 
+def test_overlaps_exchange_only_the_counts_at_each_time(spark, small_dir):
+    df = shifts.overlapping_shifts(tables.timesheets(spark, small_dir))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    # Employee, date, time, starts and ends; for the running count also the difference of these two.
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", plan) == ["5", "6"]
+
+
 def test_dimension_broadcast_only_under_its_bound(spark, small_dir):
     from labourcost.operators import joins, roster
 
